@@ -193,3 +193,167 @@ def split_valid_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every shipments row with its validity and failure reason."""
     suite = checks.shipments_suite(DEFAULT_RULES.carriers)
     return gate.annotate(tables.shipments(spark, tables_dir), suite)
+
+
+# -- write-audit-publish ----------------------------------------------------------------------
+
+def _gate(spark: SparkSession, tables_dir: str, table: str, name: str, **kwargs):
+    from trialguard.plans.ingest import GateRun, gate_table
+    from trialguard.plans.warehouse import Warehouse
+
+    run = GateRun(Warehouse.fresh(spark, name), checks.suite_for(table), table)
+    gate_log = gate_table(run, _landed(spark, tables_dir, table), **kwargs)
+    return run, gate_log
+
+
+def gated_ingest_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gate every landed shipments batch; return the published table."""
+    run, _ = _gate(spark, tables_dir, "shipments", "gated_ingest_shipments")
+    return run.warehouse.read(run.tables["published"])
+
+
+def gated_ingest_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gate every landed site-master batch; return the published table."""
+    run, _ = _gate(spark, tables_dir, "sites", "gated_ingest_sites")
+    return run.warehouse.read(run.tables["published"])
+
+
+def gated_ingest_dosing_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gate every landed dosing batch; return the published table."""
+    run, _ = _gate(spark, tables_dir, "dosing_events", "gated_ingest_dosing_events")
+    return run.warehouse.read(run.tables["published"])
+
+
+def ensure_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the published shipments table, empty, from the batch schema."""
+    from trialguard.plans.warehouse import Warehouse
+
+    wh = Warehouse.fresh(spark, "ensure_table")
+    wh.ensure("shipments", tables.shipments(spark, tables_dir).schema)
+    return wh.read("shipments")
+
+
+def stage_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage every landed shipments batch out of sight of the published table."""
+    from trialguard.plans.ingest import GateRun, landing_order, read_staged, stage
+    from trialguard.plans.warehouse import Warehouse
+
+    landed = tables.shipments(spark, tables_dir)
+    run = GateRun(Warehouse.fresh(spark, "stage_batch"), checks.suite_for("shipments"), "shipments")
+    stage(run, landed, landing_order(landed))
+    return read_staged(run)
+
+
+def read_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage every shipments batch, then read each back: rows, distinct ids, null ids."""
+    from trialguard.plans import ingest
+    from trialguard.plans.warehouse import Warehouse
+
+    landed = tables.shipments(spark, tables_dir)
+    run = ingest.GateRun(
+        Warehouse.fresh(spark, "read_staged"), checks.suite_for("shipments"), "shipments"
+    )
+    ingest.stage(run, landed, ingest.landing_order(landed))
+    ident = F.col("shipment_id")
+    return (
+        ingest.read_staged(run)
+        .groupBy("batch_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.countDistinct(ident).alias("distinct_ids"),
+            F.count_if(ident.isNull()).alias("null_ids"),
+        )
+    )
+
+
+def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gate every shipments batch; return the quarantine table."""
+    run, _ = _gate(spark, tables_dir, "shipments", "quarantine_rows")
+    return run.warehouse.read(run.tables["quarantine"])
+
+
+def _published_where(spark: SparkSession, tables_dir: str, name: str, kind) -> DataFrame:
+    run, gate_log = _gate(spark, tables_dir, "shipments", name)
+    chosen = gate_log.where(kind(F.col("published_count"), F.col("quarantined_count")))
+    return run.warehouse.read(run.tables["published"]).join(
+        chosen.select("batch_id"), "batch_id", "left_semi"
+    )
+
+
+def publish_clean_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published rows that came from batches without an invalid row."""
+    return _published_where(spark, tables_dir, "publish_clean_batch", lambda p, q: (q == 0) & (p > 0))
+
+
+def publish_valid_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published rows that came from batches mixing valid and invalid rows."""
+    return _published_where(spark, tables_dir, "publish_valid_subset", lambda p, q: (q > 0) & (p > 0))
+
+
+def publish_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch: whole, partial or no publish, with the counts."""
+    _, gate_log = _gate(spark, tables_dir, "shipments", "publish_outcome")
+    return gate_log.select(
+        "table_name", "batch_id", "published_count", "quarantined_count", "fast_forwarded"
+    )
+
+
+def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gate shipments batches in landing order, in small commit groups that a restart resumes;
+    report what the published and quarantine tables hold per batch."""
+    run, _ = _gate(spark, tables_dir, "shipments", "resume_ingest", batches_per_commit=64)
+    from trialguard.plans.ingest import table_counts
+
+    return table_counts(run, tables.shipments(spark, tables_dir))
+
+
+def current_shipment_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per shipment id, merged from the published batches."""
+    from trialguard.plans import current
+
+    run, _ = _gate(spark, tables_dir, "shipments", "current_shipment_state")
+    published = run.warehouse.read(run.tables["published"])
+    current.merge(run.warehouse, "shipments_current", published, "shipment_id")
+    return current.read(run.warehouse, "shipments_current")
+
+
+# -- gold rule tables -------------------------------------------------------------------------
+
+def _gold(spark: SparkSession, tables_dir: str, table: str, name: str) -> DataFrame:
+    from trialguard.plans import gold
+
+    run, _ = _gate(spark, tables_dir, table, name)
+    gold.refresh(run.warehouse, table, DEFAULT_RULES)
+    return run.warehouse.read(gold.RULES[table][0])
+
+
+def gold_cold_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cold-chain verdicts of every published shipment, written as the gold breach table."""
+    from trialguard.operators.cold_chain import VERDICT_COLUMNS
+
+    return _gold(spark, tables_dir, "shipments", "gold_cold_chain").select(
+        "shipment_id", "batch_id", *VERDICT_COLUMNS
+    )
+
+
+def gold_dosing_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dosing verdicts of every published dosing event, written as the gold table."""
+    return _gold(spark, tables_dir, "dosing_events", "gold_dosing_deviation").select(
+        "event_id", "batch_id", *dosing.VERDICT_COLUMNS
+    )
+
+
+def gold_enrollment_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrollment verdicts of every published site record, written as the gold table."""
+    return _gold(spark, tables_dir, "sites", "gold_enrollment_risk").select(
+        "site_id", "batch_id", *enrollment.VERDICT_COLUMNS
+    )
+
+
+def daily_ingest_and_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gate all landing days of the three tables, publish, quarantine and refresh gold."""
+    from trialguard.plans.daily import run_daily
+    from trialguard.plans.warehouse import Warehouse
+
+    landed = {t: _landed(spark, tables_dir, t) for t in ("shipments", "sites", "dosing_events")}
+    return run_daily(spark, landed, Warehouse.fresh(spark, "daily"), DEFAULT_RULES)

@@ -357,3 +357,246 @@ def daily_ingest_and_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     landed = {t: _landed(spark, tables_dir, t) for t in ("shipments", "sites", "dosing_events")}
     return run_daily(spark, landed, Warehouse.fresh(spark, "daily"), DEFAULT_RULES)
+
+
+# -- reports ----------------------------------------------------------------------------------
+# Reports read the same rows the gate publishes and the gold tables hold; here they are
+# derived in one plan from the landed tables (gate, then rule) instead of from written tables.
+
+def _published(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    landed = _landed(spark, tables_dir, table)
+    valid = gate.annotate(landed, checks.suite_for(table)).where(F.col("is_valid"))
+    return valid.select(*landed.columns)
+
+
+def _gold_rows(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    from trialguard.plans import gold
+
+    return gold.RULES[table][1](_published(spark, tables_dir, table), DEFAULT_RULES)
+
+
+def carrier_breach_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carriers compared by how often and how badly their published shipments broke."""
+    from trialguard.operators import reports
+
+    return reports.carrier_breach_rates(_gold_rows(spark, tables_dir, "shipments"))
+
+
+def lane_breach_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Depot-to-site lanes ranked by cold-chain breach rate."""
+    from trialguard.operators import reports
+
+    return reports.lane_breach_rates(_gold_rows(spark, tables_dir, "shipments"))
+
+
+def breach_trend_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly cold-chain breaches per temperature profile by ship week."""
+    from trialguard.operators import reports
+
+    return reports.breach_trend_weekly(_gold_rows(spark, tables_dir, "shipments"))
+
+
+def top_breach_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten destination sites with the most cold-chain breaches."""
+    from trialguard.operators import reports
+
+    return reports.top_breach_sites(_gold_rows(spark, tables_dir, "shipments"), 10)
+
+
+def worst_excursions_top100(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred breached shipments with the largest temperature excursion."""
+    from trialguard.operators import reports
+
+    return reports.worst_excursions(_gold_rows(spark, tables_dir, "shipments"), 100)
+
+
+def rule_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Breach counts and severities at thresholds from 15 to 120 minutes."""
+    from trialguard.operators import reports
+
+    return reports.threshold_sweep(_published(spark, tables_dir, "shipments"))
+
+
+def breach_review_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A seeded random review sample of at most 25 breached shipments per severity."""
+    from trialguard.operators import reports
+
+    return reports.breach_review_sample(_gold_rows(spark, tables_dir, "shipments"), seed=42)
+
+
+def shipment_delay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each carrier's arrival delays against expected arrival, with exact median and p95."""
+    from trialguard.operators import reports
+
+    return reports.shipment_delay_stats(_published(spark, tables_dir, "shipments"))
+
+
+def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate delay quantiles per carrier over all landed shipments."""
+    from trialguard.operators import reports
+
+    return reports.approx_delay_quantiles(tables.shipments(spark, tables_dir))
+
+
+def temperature_profile_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published logger readings summarised per temperature profile."""
+    from trialguard.operators import reports
+
+    return reports.temperature_profile_stats(_published(spark, tables_dir, "shipments"))
+
+
+def approx_hot_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Destination sites receiving a large share of all shipments."""
+    from trialguard.operators import reports
+
+    return reports.hot_destinations(tables.shipments(spark, tables_dir))
+
+
+def dosing_window_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dosing deviations and their sources for windows from 1 to 14 days."""
+    from trialguard.operators import reports
+
+    return reports.window_sweep(_published(spark, tables_dir, "dosing_events"))
+
+
+def approx_distinct_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct patients dosed per trial, estimated from sketches."""
+    from trialguard.operators import reports
+
+    return reports.approx_distinct_patients(tables.dosing_events(spark, tables_dir))
+
+
+def site_dosing_deviation_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites compared by how often their patients' doses deviate, by signal."""
+    from trialguard.operators import reports
+
+    return reports.site_dosing_deviation_rates(_gold_rows(spark, tables_dir, "dosing_events"))
+
+
+def patient_deviation_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per patient, the longest run of consecutive deviating doses."""
+    from trialguard.operators import reports
+
+    return reports.patient_deviation_streaks(_gold_rows(spark, tables_dir, "dosing_events"))
+
+
+def flag_reliability_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each site's own deviation flag agrees with the dose dates."""
+    from trialguard.operators import reports
+
+    return reports.flag_reliability_by_site(
+        _published(spark, tables_dir, "dosing_events"), DEFAULT_RULES.window_days
+    )
+
+
+def flag_accuracy_vs_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trial, how often the site flag catches labelled deviations and fires falsely."""
+    from trialguard.operators import reports
+
+    return reports.flag_accuracy_vs_labels(
+        tables.dosing_events(spark, tables_dir), tables.ground_truth(spark, tables_dir)
+    )
+
+
+def enrollment_pace_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites of each trial ranked by enrollment pace, slowest first."""
+    from trialguard.operators import reports
+
+    return reports.enrollment_pace_rank(_gold_rows(spark, tables_dir, "sites"))
+
+
+def trial_enrollment_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrollment risk rolled up by trial and country with subtotals and a total."""
+    from trialguard.operators import reports
+
+    return reports.trial_enrollment_rollup(_gold_rows(spark, tables_dir, "sites"))
+
+
+def trial_supply_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One line per trial joining breaches, dosing deviations and enrollment risk."""
+    from trialguard.operators import reports
+
+    return reports.trial_supply_summary(
+        _gold_rows(spark, tables_dir, "shipments"),
+        _gold_rows(spark, tables_dir, "dosing_events"),
+        _gold_rows(spark, tables_dir, "sites"),
+    )
+
+
+def site_risk_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One line per site: enrollment risk, inbound breaches and patients' deviations."""
+    from trialguard.operators import reports
+
+    return reports.site_risk_dashboard(
+        _gold_rows(spark, tables_dir, "shipments"),
+        _gold_rows(spark, tables_dir, "dosing_events"),
+        _gold_rows(spark, tables_dir, "sites"),
+    )
+
+
+def referential_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published shipments and doses pointing to unknown sites or to foreign trials."""
+    from trialguard.operators import reports
+
+    return reports.referential_integrity(
+        _published(spark, tables_dir, "shipments"),
+        _published(spark, tables_dir, "dosing_events"),
+        _published(spark, tables_dir, "sites"),
+    )
+
+
+def _invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parts = []
+    for table in ("shipments", "sites", "dosing_events"):
+        annotated = gate.annotate(_landed(spark, tables_dir, table), checks.suite_for(table))
+        parts.append(
+            annotated.select(
+                F.lit(table).alias("table_name"), "batch_id", "landed_at", "is_valid", "failure_reason"
+            )
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined rows per table and failed check across all batches."""
+    from trialguard.operators import reports
+
+    return reports.quarantine_reason_counts(_invalid_rows(spark, tables_dir).where(~F.col("is_valid")))
+
+
+def batch_quality_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each table's rejected share batch by batch, with a running share."""
+    from trialguard.operators import reports
+
+    per_batch = (
+        _invalid_rows(spark, tables_dir)
+        .groupBy("table_name", "batch_id")
+        .agg(
+            F.min("landed_at").alias("batch_start"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(~F.col("is_valid")).alias("invalid_rows"),
+        )
+    )
+    return reports.batch_quality_trend(per_batch)
+
+
+def late_landing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late records land after the event they describe, per table and batch."""
+    from trialguard.operators import reports
+
+    ship = reports.late_landing_rows(
+        tables.shipments(spark, tables_dir), "shipments", F.col("actual_arrival")
+    )
+    dose = reports.late_landing_rows(
+        tables.dosing_events(spark, tables_dir),
+        "dosing_events",
+        reports.dose_event_time(F.col("actual_date")),
+    )
+    return ship.unionByName(dose)
+
+
+def duplicate_version_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipment ids landed more than once, and whether the copies differ."""
+    from trialguard.operators import history
+
+    return history.version_report(tables.shipments(spark, tables_dir), "shipment_id")

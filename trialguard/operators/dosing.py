@@ -20,21 +20,27 @@ def delta_days(scheduled: Column, actual: Column) -> Column:
     return F.datediff(actual, scheduled).cast("double")
 
 
-def date_severity(abs_delta: Column, window_days: int) -> Column:
+def _window(window_days: int | Column) -> Column:
+    if isinstance(window_days, Column):
+        return window_days.cast("double")
+    return F.lit(float(window_days))
+
+
+def date_severity(abs_delta: Column, window_days: int | Column) -> Column:
     """Grade an offset by multiples of the window: none inside it, then medium, high at twice
     the window and critical at three times; null for a null offset."""
-    w = float(window_days)
+    w = _window(window_days)
     return (
         F.when(abs_delta.isNull(), F.lit(None).cast("string"))
-        .when(abs_delta <= F.lit(w), F.lit("none"))
-        .when(abs_delta >= F.lit(3 * w), F.lit("critical"))
-        .when(abs_delta >= F.lit(2 * w), F.lit("high"))
+        .when(abs_delta <= w, F.lit("none"))
+        .when(abs_delta >= w * 3, F.lit("critical"))
+        .when(abs_delta >= w * 2, F.lit("high"))
         .otherwise(F.lit("medium"))
     )
 
 
 def deviation_verdict(
-    scheduled: Column, actual: Column, flag: Column, window_days: int = 3
+    scheduled: Column, actual: Column, flag: Column, window_days: int | Column = 3
 ) -> Column:
     """Verdict struct (is_deviation, delta_days, severity, source); null when a date is null.
 
@@ -42,7 +48,7 @@ def deviation_verdict(
     flag inside the window gives null, and outside it gives true.
     """
     delta = delta_days(scheduled, actual)
-    date_signal = F.abs(delta) > F.lit(float(window_days))
+    date_signal = F.abs(delta) > _window(window_days)
     flag_true = F.coalesce(flag, F.lit(False))
     is_deviation = date_signal | flag
     source = (

@@ -600,3 +600,46 @@ def duplicate_version_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from trialguard.operators import history
 
     return history.version_report(tables.shipments(spark, tables_dir), "shipment_id")
+
+
+# -- extracts and sidecars --------------------------------------------------------------------
+
+def csv_export_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments exported as a CSV extract, read back as text."""
+    from trialguard.plans.warehouse import Warehouse
+    from trialguard.sources import extracts
+
+    shipments = tables.shipments(spark, tables_dir)
+    path = Warehouse.fresh(spark, "csv_export").path("shipments_extract")
+    extracts.write_extract(shipments, path)
+    return extracts.read_extract_text(spark, path, shipments.columns)
+
+
+def csv_ingest_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw shipment extract lines typed, with parsed logs and ranges."""
+    from trialguard.sources import extracts
+
+    return extracts.type_shipment_lines(tables.landing_shipments(spark, tables_dir))
+
+
+def landing_extract_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw extract lines typed, gated per landing day, published and quarantined."""
+    from trialguard.plans.ingest import GateRun, gate_table
+    from trialguard.plans.warehouse import Warehouse
+    from trialguard.sources import extracts
+
+    typed = extracts.type_shipment_lines(tables.landing_shipments(spark, tables_dir))
+    typed = typed.withColumn("batch_id", extracts.landing_batch(F.col("source_file")))
+    run = GateRun(Warehouse.fresh(spark, "landing_extract_ingest"), checks.suite_for("shipments"), "landing_shipments")
+    gate_table(run, typed)
+    return run.warehouse.read(run.tables["published"])
+
+
+def label_sidecar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Injected labels written to one sidecar per entity, read back."""
+    from trialguard.plans.warehouse import Warehouse
+    from trialguard.sources import sidecars
+
+    path = Warehouse.fresh(spark, "label_sidecar").path("labels")
+    sidecars.write_sidecars(tables.ground_truth(spark, tables_dir), path)
+    return sidecars.read_sidecars(spark, path)

@@ -54,9 +54,10 @@ class GateRun:
 
 def landing_order(landed: DataFrame) -> list[str]:
     """Batch ids ordered by their smallest landed_at, then by id (one row per batch)."""
+    start = F.min("landed_at") if "landed_at" in landed.columns else F.lit(None).cast("timestamp")
     rows = (
         landed.groupBy(BATCH)
-        .agg(F.min("landed_at").alias("start"))
+        .agg(start.alias("start"))
         .orderBy(F.col("start").asc_nulls_last(), F.col(BATCH))
         .collect()
     )

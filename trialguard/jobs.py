@@ -643,3 +643,95 @@ def label_sidecar(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = Warehouse.fresh(spark, "label_sidecar").path("labels")
     sidecars.write_sidecars(tables.ground_truth(spark, tables_dir), path)
     return sidecars.read_sidecars(spark, path)
+
+
+# -- labelled synthetic data ------------------------------------------------------------------
+
+def synth_temperature_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A generated logger series for each landed shipment, some with a labelled excursion."""
+    from trialguard.synth import generators
+
+    return generators.synth_temperature_logs(tables.shipments(spark, tables_dir), seed=42)
+
+
+def synth_dosing_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled dosing events for patients of the landed sites, as many as landed doses."""
+    from trialguard.synth import generators
+
+    n = tables.dosing_events(spark, tables_dir).count()
+    return generators.synth_dosing_events(spark, tables.sites(spark, tables_dir), n, seed=42)
+
+
+def synth_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled shipments addressed to the landed sites, as many as landed shipments."""
+    from trialguard.synth import generators
+
+    n = tables.shipments(spark, tables_dir).count()
+    return generators.synth_shipments(spark, tables.sites(spark, tables_dir), n, seed=42)
+
+
+# -- scoring and evidence runs ----------------------------------------------------------------
+
+def label_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Injected anomalies and defects per entity."""
+    from trialguard.operators import scoring
+
+    return scoring.label_totals(tables.ground_truth(spark, tables_dir))
+
+
+def detection_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many labelled anomalies each rule flagged, and how many flags were wrong."""
+    from trialguard.operators import scoring
+
+    predicted = scoring.predictions(
+        _gold_rows(spark, tables_dir, "shipments"),
+        _gold_rows(spark, tables_dir, "dosing_events"),
+        _gold_rows(spark, tables_dir, "sites"),
+    )
+    return scoring.confusion(predicted, tables.ground_truth(spark, tables_dir)).select(
+        "entity", "scored", "tp", "fp", "fn", "tn", "recall", "precision"
+    )
+
+
+def _dataset_size(spark: SparkSession, tables_dir: str):
+    from trialguard.plans.evaluation import DatasetSize
+
+    sites = tables.sites(spark, tables_dir)
+    return DatasetSize(
+        sites=max(sites.where(F.col("site_id").isNotNull()).select("site_id").distinct().count(), 1),
+        shipments=tables.shipments(spark, tables_dir).count(),
+        dosing_events=tables.dosing_events(spark, tables_dir).count(),
+    )
+
+
+def _countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trialguard.functions.keys import normalise_key
+
+    s = tables.sites(spark, tables_dir)
+    return s.where(F.col("country").isNotNull()).select(F.initcap(normalise_key(F.col("country"))).alias("country"))
+
+
+def generate_labelled_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generate labelled tables the size of the landed ones, export extracts and sidecars;
+    report the label totals read back from the sidecars."""
+    from trialguard.operators import scoring
+    from trialguard.plans import evaluation
+    from trialguard.plans.warehouse import Warehouse
+
+    wh = Warehouse.fresh(spark, "generated")
+    paths = evaluation.generate_dataset(
+        spark, wh, _dataset_size(spark, tables_dir), _countries(spark, tables_dir), seed=42
+    )
+    return scoring.label_totals(evaluation.read_labels(spark, paths["labels"]))
+
+
+def detection_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End-to-end evidence: generate, export, ingest, gate, publish, apply, score."""
+    from trialguard.plans import evaluation
+    from trialguard.plans.warehouse import Warehouse
+
+    wh = Warehouse.fresh(spark, "evaluation")
+    paths = evaluation.generate_dataset(
+        spark, wh, _dataset_size(spark, tables_dir), _countries(spark, tables_dir), seed=42
+    )
+    return evaluation.evaluate(spark, wh, paths, DEFAULT_RULES)

@@ -735,3 +735,42 @@ def detection_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, wh, _dataset_size(spark, tables_dir), _countries(spark, tables_dir), seed=42
     )
     return evaluation.evaluate(spark, wh, paths, DEFAULT_RULES)
+
+
+# -- streaming --------------------------------------------------------------------------------
+
+def _stream(spark: SparkSession, tables_dir: str, table: str, name: str, alerts=None):
+    from trialguard.plans.warehouse import Warehouse
+    from trialguard.schemas import TABLE_SCHEMAS
+    from trialguard.streaming.gate import GateStream
+
+    wh = Warehouse.fresh(spark, name)
+    stream = GateStream(
+        spark, wh, checks.suite_for(table), table, TABLE_SCHEMAS[table],
+        on_published=alerts(DEFAULT_RULES) if alerts else None,
+    )
+    # A glob selects the one table file inside the folder of landed tables.
+    stream.run_to_end(tables.table_path(tables_dir, table) + "*", wh.path("_stream_checkpoint"))
+    return wh
+
+
+def streaming_shipment_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments gated as a stream, batch by batch once complete; the published table."""
+    wh = _stream(spark, tables_dir, "shipments", "streaming_shipment_gate")
+    return wh.read("shipments")
+
+
+def streaming_cold_chain_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Breach alerts raised as gated shipment batches are published from a stream."""
+    from trialguard.streaming.gate import cold_chain_alerts
+
+    wh = _stream(spark, tables_dir, "shipments", "streaming_cold_chain_alerts", cold_chain_alerts)
+    return wh.read("cold_chain_alerts")
+
+
+def streaming_dosing_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deviation alerts raised as gated dosing batches are published from a stream."""
+    from trialguard.streaming.gate import dosing_alerts
+
+    wh = _stream(spark, tables_dir, "dosing_events", "streaming_dosing_alerts", dosing_alerts)
+    return wh.read("dosing_alerts")

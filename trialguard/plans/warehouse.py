@@ -103,10 +103,17 @@ class Warehouse:
         return True
 
     def write_batches(self, df: DataFrame, table: str, partition_column: str = BATCH) -> None:
-        """Replace the partitions present in ``df``; all others stay untouched."""
+        """Replace the partitions present in ``df``; all others stay untouched.
+
+        The rows are rebalanced on the partition column first: Adaptive Query Execution
+        gathers each batch into few files and splits a batch too large for one task, so
+        neither many small batches nor one huge batch yields a flood of tiny files or a
+        straggler task.
+        """
         self.ensure(table, df.schema, partition_column)
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", partition_column)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_column)
             .parquet(self.path(table))

@@ -275,9 +275,8 @@ def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _published_where(spark: SparkSession, tables_dir: str, name: str, kind) -> DataFrame:
     run, gate_log = _gate(spark, tables_dir, "shipments", name)
     chosen = gate_log.where(kind(F.col("published_count"), F.col("quarantined_count")))
-    return run.warehouse.read(run.tables["published"]).join(
-        chosen.select("batch_id"), "batch_id", "left_semi"
-    )
+    published = run.warehouse.read(run.tables["published"])
+    return published.join(chosen.select("batch_id"), "batch_id", "left_semi").select(*published.columns)
 
 
 def publish_clean_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,6 +349,19 @@ def gold_enrollment_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def gold_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the three gold tables from published rows and count verdicts per rule."""
+    from trialguard.plans import gold
+    from trialguard.plans.ingest import GateRun, gate_table
+    from trialguard.plans.warehouse import Warehouse
+
+    wh = Warehouse.fresh(spark, "gold_tables")
+    for table in ("shipments", "dosing_events", "sites"):
+        gate_table(GateRun(wh, checks.suite_for(table), table), _landed(spark, tables_dir, table))
+        gold.refresh(wh, table, DEFAULT_RULES)
+    return gold.verdict_counts(wh)
+
+
 def daily_ingest_and_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gate all landing days of the three tables, publish, quarantine and refresh gold."""
     from trialguard.plans.daily import run_daily

@@ -73,3 +73,15 @@ def refresh(
     return (
         wh.read(gold_table, batch_ids).groupBy(BATCH).agg(F.count(F.lit(1)).alias("gold_rows"))
     )
+
+
+def verdict_counts(wh: Warehouse) -> DataFrame:
+    """(rule, outcome, row_count) over the three gold tables; outcome is the severity or
+    status, null for a null verdict."""
+    parts = [
+        wh.read(COLD_CHAIN).select(F.lit("cold_chain").alias("rule"), F.col("severity").alias("outcome")),
+        wh.read(DOSING).select(F.lit("dosing_deviation").alias("rule"), F.col("severity").alias("outcome")),
+        wh.read(ENROLLMENT).select(F.lit("enrollment_risk").alias("rule"), F.col("status").alias("outcome")),
+    ]
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return rows.groupBy("rule", "outcome").agg(F.count(F.lit(1)).alias("row_count"))

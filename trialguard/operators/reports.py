@@ -16,8 +16,16 @@ from trialguard.functions.time import hours_between, utc_date, utc_midnight
 from trialguard.operators import cold_chain, dosing
 from trialguard.operators.quantiles import nearest_rank_quantiles
 
-BREACH = F.coalesce(F.col("is_breach"), F.lit(False))
-DEVIATION = F.coalesce(F.col("is_deviation"), F.lit(False))
+
+
+def breached() -> Column:
+    """A gold row's breach verdict, null counting as no breach."""
+    return F.coalesce(F.col("is_breach"), F.lit(False))
+
+
+def deviated() -> Column:
+    """A gold row's deviation verdict, null counting as no deviation."""
+    return F.coalesce(F.col("is_deviation"), F.lit(False))
 
 
 def _count(cond: Column) -> Column:
@@ -55,7 +63,7 @@ def profile_text(temp_range: Column) -> Column:
 def carrier_breach_rates(gold_cc: DataFrame) -> DataFrame:
     return gold_cc.groupBy("carrier").agg(
         F.count(F.lit(1)).alias("shipments"),
-        _count(BREACH).alias("breaches"),
+        _count(breached()).alias("breaches"),
         _count(F.col("severity") == "critical").alias("critical"),
     ).withColumn("breach_rate", F.col("breaches") / F.col("shipments"))
 
@@ -68,8 +76,8 @@ def lane_breach_rates(gold_cc: DataFrame) -> DataFrame:
     """
     lanes = gold_cc.groupBy("origin_site", "destination_site").agg(
         F.count(F.lit(1)).alias("shipments"),
-        _count(BREACH).alias("breaches"),
-        F.avg(F.when(BREACH, F.col("breach_duration_minutes"))).alias("mean_breach_minutes"),
+        _count(breached()).alias("breaches"),
+        F.avg(F.when(breached(), F.col("breach_duration_minutes"))).alias("mean_breach_minutes"),
     ).withColumn("breach_rate", F.col("breaches") / F.col("shipments"))
     ranks = (
         lanes.select("breach_rate")
@@ -94,7 +102,7 @@ def breach_trend_weekly(gold_cc: DataFrame) -> DataFrame:
         gold_cc.select(
             monday.alias("week_start"),
             profile_text(F.col("required_temp_range")).alias("profile"),
-            BREACH.alias("b"),
+            breached().alias("b"),
             (F.col("severity") == "critical").alias("c"),
         )
         .groupBy("week_start", "profile")
@@ -112,7 +120,7 @@ def breach_trend_weekly(gold_cc: DataFrame) -> DataFrame:
 
 def top_breach_sites(gold_cc: DataFrame, n: int = 10) -> DataFrame:
     per_site = gold_cc.groupBy("destination_site").agg(
-        _count(BREACH).alias("breaches"), F.count(F.lit(1)).alias("shipments")
+        _count(breached()).alias("breaches"), F.count(F.lit(1)).alias("shipments")
     )
     top = per_site.where(F.col("breaches") > 0).orderBy(
         F.col("breaches").desc(), F.col("destination_site").asc()
@@ -130,7 +138,7 @@ def worst_excursions(gold_cc: DataFrame, n: int = 100) -> DataFrame:
         F.col("shipment_id").asc(),
         F.col("batch_id").asc(),
     ]
-    top = gold_cc.where(BREACH).orderBy(*keys).limit(n)
+    top = gold_cc.where(breached()).orderBy(*keys).limit(n)
     return top.select(
         F.row_number().over(Window.orderBy(*keys)).cast("int").alias("rank"),
         "shipment_id",
@@ -176,7 +184,7 @@ def breach_review_sample(gold_cc: DataFrame, seed: int = 42, per_severity: int =
     each task forwards at most k rows per severity and no task sorts a whole severity.
     """
     key = F.xxhash64(F.lit(seed), F.col("shipment_id"), F.col("batch_id"))
-    rows = gold_cc.where(BREACH).select(
+    rows = gold_cc.where(breached()).select(
         "severity", "shipment_id", "batch_id", "max_excursion_c", "breach_duration_minutes",
         key.alias("_u"),
     )
@@ -295,7 +303,7 @@ def window_sweep(published: DataFrame, windows=(1, 2, 3, 5, 7, 14)) -> DataFrame
 def site_dosing_deviation_rates(gold_dose: DataFrame) -> DataFrame:
     return gold_dose.groupBy(patient_site(F.col("patient_id")).alias("site_id")).agg(
         F.count(F.lit(1)).alias("events"),
-        _count(DEVIATION).alias("deviations"),
+        _count(deviated()).alias("deviations"),
         _count(F.col("source") == "date_window").alias("date_window"),
         _count(F.col("source") == "flag").alias("flag_only"),
         _count(F.col("source") == "both").alias("both"),
@@ -331,7 +339,7 @@ def patient_deviation_streaks(gold_dose: DataFrame) -> DataFrame:
         normalise_key(F.col("patient_id")).alias("patient_key"),
         "event_id",
         "scheduled_date",
-        DEVIATION.alias("dev"),
+        deviated().alias("dev"),
     ).where(F.col("patient_key").isNotNull())
     order = Window.partitionBy("patient_key").orderBy("scheduled_date", "event_id")
     by_flag = Window.partitionBy("patient_key", "dev").orderBy("scheduled_date", "event_id")
@@ -461,10 +469,10 @@ def trial_enrollment_rollup(gold_sites: DataFrame) -> DataFrame:
 
 def trial_supply_summary(gold_cc: DataFrame, gold_dose: DataFrame, gold_sites: DataFrame) -> DataFrame:
     ship = gold_cc.groupBy("trial_id").agg(
-        F.count(F.lit(1)).alias("shipments"), _count(BREACH).alias("breaches")
+        F.count(F.lit(1)).alias("shipments"), _count(breached()).alias("breaches")
     )
     dose = gold_dose.groupBy("trial_id").agg(
-        F.count(F.lit(1)).alias("doses"), _count(DEVIATION).alias("deviations")
+        F.count(F.lit(1)).alias("doses"), _count(deviated()).alias("deviations")
     )
     site = latest_per_key(gold_sites, "site_id").groupBy("trial_id").agg(
         F.count(F.lit(1)).alias("sites"),
@@ -478,10 +486,10 @@ def trial_supply_summary(gold_cc: DataFrame, gold_dose: DataFrame, gold_sites: D
 def site_risk_dashboard(gold_cc: DataFrame, gold_dose: DataFrame, gold_sites: DataFrame) -> DataFrame:
     sites = latest_per_key(gold_sites, "site_id").select("site_id", "status", "risk_score")
     inbound = gold_cc.groupBy(F.col("destination_site").alias("site_id")).agg(
-        F.count(F.lit(1)).alias("inbound"), _count(BREACH).alias("inbound_breaches")
+        F.count(F.lit(1)).alias("inbound"), _count(breached()).alias("inbound_breaches")
     )
     doses = gold_dose.groupBy(patient_site(F.col("patient_id")).alias("site_id")).agg(
-        F.count(F.lit(1)).alias("doses"), _count(DEVIATION).alias("deviations")
+        F.count(F.lit(1)).alias("doses"), _count(deviated()).alias("deviations")
     )
     joined = sites.join(inbound, "site_id", "left").join(doses, "site_id", "left")
     counts = ("inbound", "inbound_breaches", "doses", "deviations")

@@ -4,7 +4,9 @@ Removing exact repeats of rows that carry temperature logs would shuffle every l
 each row gets a 160-bit fingerprint (two 64-bit xxHash values over the columns in opposite
 orders and a 32-bit Murmur3 value), computed map-side; results are computed per row first
 and only the narrow result rows are shuffled to drop repeats. Two different rows share a
-fingerprint with probability about n^2 / 2^161, below 1e-25 for 10^11 rows.
+fingerprint with probability about n^2 / 2^161, below 1e-25 for 10^11 rows. Because the
+results are functions of the row, dropping repeats is a ``distinct`` over (fingerprint,
+results), which needs no aggregation buffers.
 """
 
 from __future__ import annotations
@@ -30,5 +32,10 @@ def with_fingerprint(df: DataFrame) -> DataFrame:
 
 
 def drop_repeats(df: DataFrame) -> DataFrame:
-    """Keep one row per fingerprint and drop the fingerprint column."""
-    return df.dropDuplicates([FINGERPRINT]).drop(FINGERPRINT)
+    """Keep one row per fingerprint and drop the fingerprint column.
+
+    ``df`` must hold the fingerprint and columns computed from the fingerprinted row only;
+    then rows sharing a fingerprint are equal, and a key-only ``distinct`` (a hash
+    aggregate without buffers, combined map-side) keeps one of each.
+    """
+    return df.distinct().drop(FINGERPRINT)

@@ -189,9 +189,7 @@ def _distinct_rows(shipments: DataFrame) -> DataFrame:
 def cold_chain_breach(shipments: DataFrame, threshold_minutes: float = 30.0) -> DataFrame:
     """One verdict row per distinct shipments row: shipment_id, landed_at and the verdict."""
     judged = apply_cold_chain(_distinct_rows(shipments), threshold_minutes)
-    return judged.select(FINGERPRINT, "shipment_id", "landed_at", *VERDICT_COLUMNS).dropDuplicates(
-        [FINGERPRINT]
-    ).drop(FINGERPRINT)
+    return judged.select(FINGERPRINT, "shipment_id", "landed_at", *VERDICT_COLUMNS).distinct().drop(FINGERPRINT)
 
 
 def reading_excursions(shipments: DataFrame) -> DataFrame:
@@ -201,7 +199,7 @@ def reading_excursions(shipments: DataFrame) -> DataFrame:
         FINGERPRINT, "shipment_id", "landed_at", "_readings"
     )
     return (
-        narrow.dropDuplicates([FINGERPRINT])
+        narrow.distinct()
         .select("shipment_id", "landed_at", F.explode("_readings").alias("r"))
         .select(
             "shipment_id",
@@ -220,7 +218,7 @@ def _runs_by_row(shipments: DataFrame) -> DataFrame:
     return (
         staged.where(F.col("_usable"))
         .select(FINGERPRINT, "shipment_id", "landed_at", "_runs")
-        .dropDuplicates([FINGERPRINT])
+        .distinct()
         .drop(FINGERPRINT)
     )
 
@@ -304,4 +302,4 @@ def reading_gap_audit(shipments: DataFrame) -> DataFrame:
         repeated.alias("repeated_instants"),
         outside.alias("outside_transit"),
     )
-    return audited.dropDuplicates([FINGERPRINT]).drop(FINGERPRINT)
+    return audited.distinct().drop(FINGERPRINT)

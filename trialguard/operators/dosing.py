@@ -86,7 +86,7 @@ def dosing_deviation(events: DataFrame, window_days: int = 3) -> DataFrame:
     judged = apply_dosing(with_fingerprint(events), window_days)
     return (
         judged.select(FINGERPRINT, "event_id", "landed_at", *VERDICT_COLUMNS)
-        .dropDuplicates([FINGERPRINT])
+        .distinct()
         .drop(FINGERPRINT)
     )
 
@@ -103,6 +103,6 @@ def dosing_severity(events: DataFrame, window_days: int = 3) -> DataFrame:
             abs_delta.alias("abs_delta_days"),
             date_severity(abs_delta, window_days).alias("date_severity"),
         )
-        .dropDuplicates([FINGERPRINT])
+        .distinct()
         .drop(FINGERPRINT)
     )

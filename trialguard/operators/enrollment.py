@@ -100,7 +100,7 @@ def enrollment_risk(sites: DataFrame, as_of: dt.date) -> DataFrame:
     judged = apply_enrollment(with_fingerprint(sites), as_of)
     return (
         judged.select(FINGERPRINT, "site_id", "landed_at", *VERDICT_COLUMNS)
-        .dropDuplicates([FINGERPRINT])
+        .distinct()
         .drop(FINGERPRINT)
     )
 
@@ -125,6 +125,6 @@ def enrollment_projection(sites: DataFrame, as_of: dt.date) -> DataFrame:
             F.col("p.days_remaining").alias("days_remaining"),
             F.col("p.projected_final").alias("projected_final"),
         )
-        .dropDuplicates([FINGERPRINT])
+        .distinct()
         .drop(FINGERPRINT)
     )

@@ -641,7 +641,13 @@ def landing_extract_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     from trialguard.sources import extracts
 
     typed = extracts.type_shipment_lines(tables.landing_shipments(spark, tables_dir))
-    typed = typed.withColumn("batch_id", extracts.landing_batch(F.col("source_file")))
+    shipment_columns = [c for c in typed.columns if c not in ("source_file", "line_no")]
+    typed = typed.select(
+        *shipment_columns,
+        extracts.landing_batch(F.col("source_file")).alias("batch_id"),
+        "source_file",
+        "line_no",
+    )
     run = GateRun(Warehouse.fresh(spark, "landing_extract_ingest"), checks.suite_for("shipments"), "landing_shipments")
     gate_table(run, typed)
     return run.warehouse.read(run.tables["published"])

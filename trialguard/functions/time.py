@@ -59,9 +59,24 @@ def iso_utc_text(ts: Column) -> Column:
     )
 
 
+# The common exact form with microseconds and an explicit offset.
+_ISO_EXACT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}[+-]\d{2}:\d{2}$"
+_ISO_EXACT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def parse_iso_instant(text: Column) -> Column:
     """Parse ISO 8601 text to an instant; text without an offset is UTC; anything else,
-    impossible dates included, gives null rather than an error."""
+    impossible dates included, gives null rather than an error.
+
+    Text in the common exact form (microseconds and an offset) is parsed by one formatter;
+    only other text goes through the general field-by-field parse.
+    """
+    fast = F.when(text.rlike(_ISO_EXACT), F.try_to_timestamp(text, F.lit(_ISO_EXACT_PATTERN)))
+    return F.coalesce(fast, _parse_iso_fields(text))
+
+
+def _parse_iso_fields(text: Column) -> Column:
+    """Field-by-field parse of any accepted ISO 8601 form."""
 
     def part(i: int) -> Column:
         return F.regexp_extract(text, _ISO_INSTANT, i)

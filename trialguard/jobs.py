@@ -797,10 +797,11 @@ def streaming_dosing_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def breach_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a breach model on three quarters of the labelled published shipments and score
     the held-out quarter."""
+    from trialguard.functions.rows import with_fingerprint
     from trialguard.operators import risk_model
 
     rows = risk_model.labelled(
-        _published(spark, tables_dir, "shipments").dropDuplicates(), tables.ground_truth(spark, tables_dir)
+        with_fingerprint(_published(spark, tables_dir, "shipments")), tables.ground_truth(spark, tables_dir)
     )
     train, test = risk_model.holdout(rows)
     return risk_model.score(risk_model.train(train), test)

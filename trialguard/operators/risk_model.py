@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialguard.functions.rows import FINGERPRINT, drop_repeats
 from trialguard.functions.time import hours_between
 from trialguard.operators.reports import profile_text
 
@@ -25,8 +26,14 @@ LANE_BUCKETS = 1 << 12
 
 
 def features(shipments: DataFrame) -> DataFrame:
-    """Model inputs per shipment: carrier, lane, profile and transit hours."""
+    """Model inputs per shipment: carrier, lane, profile and transit hours.
+
+    A row fingerprint column, when present, is carried along so that exact repeats can be
+    dropped from these narrow rows instead of from the rows with their logs.
+    """
+    carried = [FINGERPRINT] if FINGERPRINT in shipments.columns else []
     return shipments.select(
+        *carried,
         "shipment_id",
         "batch_id",
         F.coalesce(F.col("carrier"), F.lit("unknown")).alias("carrier"),
@@ -44,7 +51,10 @@ def labelled(shipments: DataFrame, ground_truth: DataFrame) -> DataFrame:
     labels = ground_truth.where(F.col("entity") == "shipment").select(
         F.col("record_id").alias("shipment_id"), F.col("anomaly").cast("double").alias("label")
     )
-    return features(shipments).join(labels, "shipment_id")
+    rows = features(shipments)
+    if FINGERPRINT in rows.columns:
+        rows = drop_repeats(rows)
+    return rows.join(labels, "shipment_id")
 
 
 def holdout(df: DataFrame, share: float = 0.25, seed: int = 7) -> tuple[DataFrame, DataFrame]:

@@ -25,6 +25,9 @@ from trialguard.operators.checks import Suite
 
 MASK = "_check_mask"
 REASONS = "_reasons"
+# The failing id's mask as carried through a join; reasons are spelled out after the join so
+# that only 8 bytes per failing id travel with the keys.
+KEY_MASK = "_key_mask"
 
 
 def _bit(i: int) -> int:
@@ -48,6 +51,11 @@ def unique_bits(suite: Suite) -> int:
     return bits
 
 
+def reason_text(mask: Column, suite: Suite) -> Column:
+    """Check labels of ``mask`` joined by "; ", null when ``mask`` is null."""
+    return F.when(mask.isNotNull(), F.array_join(reasons_of(mask, suite), "; "))
+
+
 def reasons_of(mask: Column, suite: Suite) -> Column:
     """Labels of the checks set in ``mask``, each once, in suite order."""
     return F.array_compact(
@@ -106,14 +114,14 @@ def annotate(
     if failing is None:
         failing = failing_ids(with_row_mask(df, suite), suite, batch_column)
     keyed = df.where(ident.isNotNull()).join(
-        failing.select(batch_column, suite.id_column, REASONS),
+        failing.select(batch_column, suite.id_column, F.col(MASK).alias(KEY_MASK)),
         [batch_column, suite.id_column],
         "left",
     )
     keyed = keyed.select(
         *df.columns,
-        F.col(REASONS).isNull().alias("is_valid"),
-        F.array_join(F.col(REASONS), "; ").alias("failure_reason"),
+        F.col(KEY_MASK).isNull().alias("is_valid"),
+        reason_text(F.col(KEY_MASK), suite).alias("failure_reason"),
     )
     null_ids = df.where(ident.isNull()).select(
         *df.columns,

@@ -34,9 +34,10 @@ from trialguard.operators import gate
 from trialguard.operators.checks import Suite
 from trialguard.plans.warehouse import BATCH, Warehouse, table_names
 
-# Failing ids are broadcast to the join with the staged rows only below this many keys;
-# above it the join is a sort-merge join, with Adaptive Query Execution splitting skewed keys.
-BROADCAST_MAX_KEYS = 2_000_000
+# Failing ids (batch, id, 8-byte mask: well under 100 bytes a key) are broadcast to the join
+# with the staged rows only below this many keys, about 40 MB; above it the join is a
+# sort-merge join, with Adaptive Query Execution splitting skewed keys.
+BROADCAST_MAX_KEYS = 500_000
 
 
 @dataclass(frozen=True)
@@ -139,7 +140,7 @@ def summarise(run: GateRun, batch_ids: Sequence[str]) -> DataFrame:
 
 def _failing_keys(run: GateRun, batch_ids: Sequence[str]) -> DataFrame:
     failing = run.warehouse.read(run.tables["audit"], batch_ids).select(
-        BATCH, run.suite.id_column, gate.REASONS
+        BATCH, run.suite.id_column, F.col(gate.MASK).alias(gate.KEY_MASK)
     )
     # The audit table was just written; its row count is a cheap metadata read and bounds
     # the size of what would be broadcast.
@@ -158,7 +159,7 @@ def split(run: GateRun, batch_ids: Sequence[str]) -> tuple[DataFrame, DataFrame]
     keyed = staged.where(ident.isNotNull())
     valid = keyed.join(failing, [BATCH, suite.id_column], "left_anti").select(*cols)
     invalid_keyed = keyed.join(failing, [BATCH, suite.id_column], "inner").select(
-        *cols, F.array_join(gate.REASONS, "; ").alias("failure_reason")
+        *cols, gate.reason_text(F.col(gate.KEY_MASK), suite).alias("failure_reason")
     )
     invalid_null = staged.where(ident.isNull()).select(
         *cols, F.lit(suite.null_id_reason).alias("failure_reason")

@@ -11,7 +11,7 @@ results), which needs no aggregation buffers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FINGERPRINT = "_row_fp"
@@ -39,3 +39,33 @@ def drop_repeats(df: DataFrame) -> DataFrame:
     aggregate without buffers, combined map-side) keeps one of each.
     """
     return df.distinct().drop(FINGERPRINT)
+
+
+def ordered_position(df: DataFrame, order: list[str], name: str, partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``name``: each row's 0-based position in the total order of ``order``.
+
+    Rows are range-partitioned on the whole ordering, so a leading key holding a large share
+    of the rows is split over several tasks instead of being sorted in one, then sorted
+    within partitions. A row's position is its place in its partition plus the rows of all
+    earlier partitions; those offsets come from per-partition counts, one row per partition,
+    so what is broadcast is bounded by the partition count. ``order`` must make rows unique
+    for positions to be repeatable when a task is rerun.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_mono", F.monotonically_increasing_id())
+    )
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    )
+    # monotonically_increasing_id is (partition << 33) + place within the partition.
+    place = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return ranged.join(F.broadcast(offsets), "_part").select(
+        *df.columns, (F.col("_offset") + place).alias(name)
+    )

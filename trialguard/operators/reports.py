@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialguard.functions.keys import normalise_key, patient_site
+from trialguard.functions.rows import ordered_position
 from trialguard.functions.time import hours_between, utc_date, utc_midnight
 from trialguard.operators import cold_chain, dosing
 from trialguard.operators.quantiles import nearest_rank_quantiles
@@ -332,8 +333,12 @@ def flag_reliability_by_site(published: DataFrame, window_days: int = 3) -> Data
 def patient_deviation_streaks(gold_dose: DataFrame) -> DataFrame:
     """Longest run of consecutive deviating doses per patient, in schedule order.
 
-    Runs are found with the gaps-and-islands difference of two row numbers, per patient;
-    a patient's doses are few, so the per-patient window stays small.
+    Runs are found with the gaps-and-islands difference of two positions: one in the order
+    (patient, schedule) and one in the order (patient, deviated, schedule). Both are global
+    positions from range-partitioned sorts rather than per-patient windows, so a patient key
+    holding a large share of the doses (a placeholder id, say) is spread over many tasks; the
+    difference is the per-patient one plus a constant per (patient, deviated), which gives
+    the same islands.
     """
     doses = latest_per_key(gold_dose, "event_id").select(
         normalise_key(F.col("patient_id")).alias("patient_key"),
@@ -341,9 +346,9 @@ def patient_deviation_streaks(gold_dose: DataFrame) -> DataFrame:
         "scheduled_date",
         deviated().alias("dev"),
     ).where(F.col("patient_key").isNotNull())
-    order = Window.partitionBy("patient_key").orderBy("scheduled_date", "event_id")
-    by_flag = Window.partitionBy("patient_key", "dev").orderBy("scheduled_date", "event_id")
-    islands = doses.withColumn("_g", F.row_number().over(order) - F.row_number().over(by_flag))
+    in_schedule = ordered_position(doses, ["patient_key", "scheduled_date", "event_id"], "_p1")
+    in_flag = ordered_position(in_schedule, ["patient_key", "dev", "scheduled_date", "event_id"], "_p2")
+    islands = in_flag.withColumn("_g", F.col("_p1") - F.col("_p2"))
     streaks = (
         islands.where("dev")
         .groupBy("patient_key", "_g")

@@ -117,3 +117,34 @@ def test_empty_batch_publishes_nothing(spark):
     run = _run(spark, "empty")
     assert gate_table(run, batches(spark).limit(0)) is None
     assert run.warehouse.read("shipments").count() == 0
+
+
+def test_sort_merge_path_equals_broadcast_path(spark, monkeypatch):
+    from trialguard.plans import ingest
+
+    def published_and_quarantined(run):
+        wh = run.warehouse
+        pub = sorted(map(tuple, wh.read("shipments").collect()), key=str)
+        qua = sorted(map(tuple, wh.read("shipments_quarantine").collect()), key=str)
+        return pub, qua
+
+    broadcast_run = _run(spark, "broadcast")
+    gate_table(broadcast_run, batches(spark))
+    # Above the key bound, and with automatic broadcasts off, failing ids join by sort-merge.
+    monkeypatch.setattr(ingest, "BROADCAST_MAX_KEYS", -1)
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        merge_run = _run(spark, "merge")
+        gate_table(merge_run, batches(spark))
+        merged = published_and_quarantined(merge_run)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert merged == published_and_quarantined(broadcast_run)
+    assert len(merged[0]) > 0 and len(merged[1]) > 0

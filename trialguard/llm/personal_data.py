@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialguard.llm.stored import stored
+from trialguard.llm.stored import stored, text_key
 
 #: In the order in which spans that start together are listed.
 KINDS = ("email", "ip", "card", "phone")
@@ -186,26 +186,25 @@ def document_spans(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(listed("formatted_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
-def mask(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def mask(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """docs with every span of personal data replaced by its kind in angle brackets.
 
     Spans that overlap are replaced as one, named after the first.
     """
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    found = find(numbered, "_row", text_column).where(F.size("spans") > 0).select("_row", F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])).alias("_spans"))
+    marked = docs.withColumn("_key", F.struct(*(v.alias(k) for k, v in text_key(F.col(text_column)).items())))
+    found = find(marked, "_key", text_column).where(F.size("spans") > 0).groupBy("_key").agg(F.min("spans").alias("_spans"))
 
-    @F.arrow_udf("string")
     def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
         for text, some in zip(texts, spans):
-            text, parts, end = text.as_py(), [], 0
+            text, parts, end = text.as_py() or "", [], 0
             for span in some.as_py() or ():
                 if span["start"] >= end:
                     parts += [text[end : span["start"]], f"<{span['kind']}>"]
                 end = max(end, span["end"])
-            out.append(text if text is None else "".join(parts) + text[end:])
+            out.append("".join(parts) + text[end:])
         return pa.array(out, pa.string())
 
-    joined = numbered.join(found, "_row", "left")
-    changed = F.when(F.col("_spans").isNotNull(), masked(F.col(text_column), F.col("_spans"))).otherwise(F.col(text_column))
+    joined = marked.join(found, "_key", "left")
+    changed = F.when(F.col("_spans").isNotNull(), F.arrow_udf(masked, "string")(text_column, "_spans")).otherwise(F.col(text_column))
     return joined.withColumn(text_column, changed).select(*(F.col(f"`{c}`") for c in docs.columns))

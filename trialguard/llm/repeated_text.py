@@ -24,11 +24,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialguard.llm.anchors import PLACE_BITS, RUN, WINDOW, window_runs
-from trialguard.llm.stored import stored
+from trialguard.llm.stored import stored, text_key
 from trialguard.llm.suffix_sort import equal_windows
 
 #: Bytes that a task looks at together; longer texts are cut, with WINDOW - 1 bytes in both parts.
@@ -42,11 +42,6 @@ MANY, FINE = 64, 8
 RUNS = "h1 long, h2 long, start int, windows int, lead int, core long, full long"
 
 
-def text_key(text: Column) -> dict[str, Column]:
-    """128 bits that stand for a text."""
-    return {"h1": F.xxhash64(text), "h2": F.xxhash64(F.lit(1), text)}
-
-
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def runs(parts: list[tuple]) -> pa.RecordBatch:
         number, start, *rest = window_runs([p[3] for p in parts])
@@ -185,6 +180,17 @@ def remove_repeats(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return cut.select(*own, F.col("_cut.letters").alias("kept"), F.col("_cut.removed").alias("removed"))
 
 
+def without_repeats(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """docs with repeated passages cut out of their texts; a character cut in two goes whole."""
+
+    def readable(letters: pa.Array) -> pa.Array:
+        return pa.array([t.as_py().decode("utf-8", "ignore") for t in letters], pa.string())
+
+    cut = remove_repeats(docs, text_column)
+    text = F.when(F.size("removed") > 0, F.arrow_udf(readable, "string")("kept")).otherwise(F.col(text_column))
+    return cut.withColumn(text_column, text).select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
 def repeat_report(docs: DataFrame) -> DataFrame:
     """Per document how much of its text occurs elsewhere, and a digest of the rest."""
     cut = remove_repeats(docs.select("doc_id", "text"))

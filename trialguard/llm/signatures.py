@@ -53,10 +53,10 @@ def shingles(texts: list[bytes], size: int) -> list[np.ndarray]:
         if b - a >= size:
             found.append(np.unique(joined[a : b - size + 1]))
         else:
-            whole = np.uint64(b - a)  # no shingle of full size has this length
-            for word in words[a:b]:
-                whole = _mixed(np.array([whole * np.uint64(37) + word]))[0] if b > a else whole
-            found.append(np.array([whole] if b > a else [], np.uint64))
+            whole = np.full(min(b - a, 1), b - a, np.uint64)  # empty for a text without words
+            for n in range(a, b):
+                whole = _mixed(whole * np.uint64(37) + words[n : n + 1])
+            found.append(whole)
     return found
 
 

@@ -5,9 +5,9 @@
    found by equality alone.
 2. Among the classes that share a key, each is compared with the first one, its most frequent such
    partner. Large groups of near copies mostly come together here, with one link for each member.
-3. Where a key still holds classes of several groups, all its pairs across groups whose sizes and
-   signatures allow it are compared. So no link between groups is lost, and pairs within a group
-   are never listed.
+3. Where a key still holds classes of several groups, those outside its first group are compared
+   with all of its classes, in blocks of bounded size. So no link between groups is lost, while
+   pairs are never listed: only links return, one for a class, a group and a block.
 
 Every link is confirmed on the full sets, and groups are the connected components of the links.
 
@@ -18,7 +18,7 @@ group, whose kept row is the one with the smallest id; rows without an id are gr
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,8 @@ SCAN_BYTES = 1 << 20
 DIFFERENT_BITS = 18
 #: Classes up to which those in candidate pairs are sent to all executors; more are joined by shuffling.
 BROADCAST_ROWS = 500_000
+#: Classes in the blocks that are compared with each other, about.
+OUTER_BLOCK, INNER_BLOCK = 32, 128
 
 
 def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
@@ -100,6 +102,57 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int,
     return stored(both.where(F.arrow_udf(alike, "boolean")("x", "y")).select("a", "b"), "links")
 
 
+def _compare(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def links(outer: list[dict], inner: list[dict]) -> Iterator[tuple[int, int]]:
+        """For each outer class one link at most to each group of the inner ones."""
+        sets = [[np.frombuffer(c["shingles"], "<u8") for c in side] for side in (outer, inner)]
+        known = np.unique(np.concatenate(sets[0]))
+        tables = []
+        for side in sets:
+            table = np.zeros((len(side), len(known)), np.float32)
+            for row, values in enumerate(side):
+                at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+                table[row, at[known[at] == values]] = 1
+            tables.append(table)
+        common = tables[0] @ tables[1].T
+        sizes = [np.array([len(s) for s in side]) for side in sets]
+        for row, others in enumerate(100 * common >= percent * (sizes[0][:, None] + sizes[1] - common)):
+            groups = {inner[n]["component"]: inner[n]["node"] for n in np.flatnonzero(others)}
+            groups.pop(outer[row]["component"], None)
+            yield from ((outer[row]["node"], node) for node in groups.values())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for outer, inner in zip(*batch.columns):
+                found = list(links(outer.as_py(), inner.as_py()))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
+
+    return run
+
+
+def _links_outside(near: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between groups that share keys.
+
+    near has (low, node, component): the classes of all keys whose first group is `low`. Those of
+    other groups are compared with all of them, block by block. Only links return, and of the links
+    of one class to one group one from each block, which is enough to join them.
+    """
+    wanted = stored(near.select("node").distinct().join(classes.select("node", "own", "set"), "node"), "mixed-classes")
+    sets = stored(_full_sets(docs, wanted, size), "mixed-sets")
+    counts = near.groupBy("low").agg(F.count_if(F.col("component") != F.col("low")).alias("outside"), F.count("*").alias("all"))
+    rows = near.join(counts, "low").join(sets, "node")
+
+    def blocks(rows: DataFrame, count: str, block: int, name: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("node"), F.expr(f"{count} div {block} + 1"))
+        return rows.groupBy("low", part.alias(f"{name}_part")).agg(F.collect_list(F.struct("node", "component", "shingles")).alias(name), F.first("all").alias(f"{name}_all"))
+
+    outer = blocks(rows.where("component <> low"), "outside", OUTER_BLOCK, "outer")
+    outer = outer.select("low", "outer", F.explode(F.expr(f"sequence(0L, outer_all div {INNER_BLOCK})")).alias("inner_part"))
+    work = outer.join(blocks(rows, "all", INNER_BLOCK, "inner"), ["low", "inner_part"]).select("outer", "inner")
+    return stored(work.repartition(F.xxhash64("outer.node", "inner.node")).mapInArrow(_compare(percent), "a long, b long"), "links-outside")
+
+
 def _possible(percent: int) -> str:
     """SQL: whether two classes' sizes and signatures allow a link."""
     return f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n) and bit_count(a_bits ^ b_bits) <= {DIFFERENT_BITS}"
@@ -127,13 +180,9 @@ def group(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "d
 
     marked = keyed.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = marked.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key", "low")
-    mixed = stored(marked.join(mixed, "key").join(classes.select("node", "n", "bits"), "node").select("key", "low", "node", "component", "n", "bits"), "mixed-keys")
-    end = lambda e: mixed.select("key", *(F.col(c).alias(f"{e}_{c}") for c in ("low", "node", "component", "n", "bits")))
-    # of two groups one at least is not the key's lowest, which often is the largest
-    across = end("a").where("a_component <> a_low").join(end("b"), "key").where(f"a_component <> b_component and (b_component = b_low or a_node < b_node) and {_possible(percent)}")
-    pairs = stored(across.select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct(), "pairs-across")
-    if not pairs.isEmpty():
-        labels = connected_components(links.unionByName(_confirmed(pairs, rows, classes, size, percent)))
+    near = stored(marked.join(mixed, "key").select("low", "node", "component").distinct(), "mixed-groups")
+    if not near.isEmpty():
+        labels = connected_components(links.unionByName(_links_outside(near, rows, classes, size, percent)))
 
     members = stored(described.select("id", "set", "n"), "members").join(classes.select("set", "node"), "set", "left")
     members = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -94,3 +94,13 @@ def test_label_sidecars_round_trip(spark):
     assert back.count() == 2 * gt.count()
     defects = back.where(F.col("label") == "data_defect").where("value").count()
     assert defects == gt.where("data_defect").count()
+
+
+def test_impossible_times_and_text_after_an_array_are_null(spark):
+    times = ["2026-01-01T10:00:60Z", "2026-01-01T10:00:00+25:00", "2026-01-01T10:00:00.000000+05:99", "2026-01-01T10:00:00Z\n", "2026-01-01T10:00:00+05:30"]
+    found = spark.createDataFrame([(n, t) for n, t in enumerate(times)], "n int, t string").select("n", parse_iso_instant(F.col("t")).alias("t"))
+    assert [r.n for r in found.where("t is not null").collect()] == [4]
+    texts = spark.createDataFrame([("[2.0, 8.0] x",), ("[2.0, 8.0]] ",), (" [2.0, 8.0]\n",)], "t string")
+    assert [r[0] for r in texts.select(extracts.parse_range(F.col("t"))).collect()] == [None, None, [2.0, 8.0]]
+    logs = spark.createDataFrame([('[{"timestamp": "2026-01-01T10:00:00Z", "temp_c": 1.0}] x',), ("[]",)], "t string")
+    assert [r[0] for r in logs.select(extracts.parse_log(F.col("t"))).collect()] == [None, []]

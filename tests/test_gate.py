@@ -148,3 +148,23 @@ def test_sort_merge_path_equals_broadcast_path(spark, monkeypatch):
                 spark.conf.set(k, v)
     assert merged == published_and_quarantined(broadcast_run)
     assert len(merged[0]) > 0 and len(merged[1]) > 0
+
+
+def test_corrected_batch_leaves_only_its_new_rows(spark):
+    run = _run(spark, "corrected")
+    batch = "shipments-20260301"
+    published = lambda: sorted(r.shipment_id for r in run.warehouse.read("shipments").collect())
+    quarantined = lambda: sorted(r.shipment_id for r in run.warehouse.read("shipments_quarantine").collect())
+    bad, good = ship("SHP-1", batch, carrier="unknown"), ship("SHP-1", batch)
+    other = ship("SHP-2", batch, minute=1)
+    for rows, valid, invalid in (([bad, other], ["SHP-2"], ["SHP-1"]), ([good, other], ["SHP-1", "SHP-2"], []), ([bad], [], ["SHP-1"])):
+        log = gate_table(run, spark.createDataFrame(rows, SHIPMENTS), resume=False).collect()
+        assert (published(), quarantined()) == (valid, invalid)
+        assert [r.total_rows for r in log] == [len(rows)]
+
+
+def test_stop_while_creating_a_table_is_mended(spark):
+    run = _run(spark, "half-made")
+    batches(spark).limit(0).write.parquet(run.warehouse.path("shipments"))  # without the schema file, which comes last
+    gate_table(run, batches(spark))
+    assert run.warehouse.read("shipments").count() == 3

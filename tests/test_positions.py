@@ -25,3 +25,10 @@ def test_positions_follow_the_total_order_with_a_hot_key(spark):
 def test_positions_of_an_empty_frame(spark):
     df = spark.createDataFrame([], "key string, id int")
     assert ordered_position(df, ["key", "id"], "pos").where(F.col("pos").isNotNull()).count() == 0
+
+
+def test_positions_are_a_count_over_many_rows_and_partitions(spark):
+    # one key holds a third of the rows
+    df = spark.range(400_000, numPartitions=16).select(F.expr("if(id % 3 = 0, 0, id % 30000)").alias("key"), F.xxhash64("id").alias("id"))
+    got = ordered_position(df, ["key", "id"], "pos", partitions=23)
+    assert got.agg(F.countDistinct("pos"), F.min("pos"), F.max("pos")).first() == (400_000, 0, 399_999)

@@ -13,12 +13,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from trialguard.plans.warehouse import checkpoint_root
 
 FINGERPRINT = "_row_fp"
 
 
-def row_fingerprint(columns: list[str]) -> Column:
-    cols = [F.col(c) for c in columns]
+def _with_null_marks(df: DataFrame, column: str) -> list[Column]:
+    """The column and where it is null, as hashes skip nulls and the bounds of arrays."""
+    value, kind = F.col(column), df.schema[column].dataType
+    marks = [value, value.isNull()]
+    if isinstance(kind, T.ArrayType):
+        fields = kind.elementType.fieldNames() if isinstance(kind.elementType, T.StructType) else []
+        marks += [F.size(value), F.transform(value, lambda x: F.array(x.isNull(), *(x[f].isNull() for f in fields)))]
+    return marks
+
+
+def row_fingerprint(df: DataFrame, columns: list[str]) -> Column:
+    """160 bits that tell different contents of the columns apart, nulls included."""
+    cols = [mark for c in columns for mark in _with_null_marks(df, c)]
     return F.struct(
         F.xxhash64(*cols).alias("a"),
         F.xxhash64(*reversed(cols)).alias("b"),
@@ -28,7 +42,7 @@ def row_fingerprint(columns: list[str]) -> Column:
 
 def with_fingerprint(df: DataFrame) -> DataFrame:
     """``df`` plus a fingerprint of all its columns."""
-    return df.withColumn(FINGERPRINT, row_fingerprint(df.columns))
+    return df.withColumn(FINGERPRINT, row_fingerprint(df, df.columns))
 
 
 def drop_repeats(df: DataFrame) -> DataFrame:
@@ -58,6 +72,10 @@ def ordered_position(df: DataFrame, order: list[str], name: str, partitions: int
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
     )
+    # Offsets and positions must see the same partitions, and every plan of its own draws
+    # its own range bounds; so the sorted rows are kept and read by both.
+    checkpoint_root(df.sparkSession)
+    ranged = ranged.checkpoint()
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy("_part")

@@ -13,8 +13,8 @@ _MICROS_PER_DAY = 86_400_000_000
 
 # ISO 8601 instant: date, 'T' or a space, hh:mm[:ss[.fraction]], optional offset.
 _ISO_INSTANT = (
-    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2})(?:[.,](\d{1,9}))?)?"
-    r"(Z|z|[+-]\d{2}(?::?\d{2})?)?$"
+    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::([0-5]\d)(?:[.,](\d{1,9}))?)?"
+    r"(Z|z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?\z"
 )
 
 
@@ -60,7 +60,7 @@ def iso_utc_text(ts: Column) -> Column:
 
 
 # The common exact form with microseconds and an explicit offset.
-_ISO_EXACT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}[+-]\d{2}:\d{2}$"
+_ISO_EXACT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}[+-]\d{2}:\d{2}\z"
 _ISO_EXACT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 

@@ -672,6 +672,21 @@ def synth_temperature_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return generators.synth_temperature_logs(tables.shipments(spark, tables_dir), seed=42)
 
 
+SITE_COUNTRIES = (
+    "United States", "Germany", "France", "United Kingdom", "Spain", "Italy",
+    "Poland", "Japan", "South Korea", "Brazil", "Canada", "Australia",
+)
+
+
+def synth_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A labelled site master in 20 trials, with as many sites as have landed."""
+    from trialguard.synth import generators
+
+    n = tables.sites(spark, tables_dir).where("site_id is not null").select("site_id").distinct().count()
+    countries = spark.createDataFrame([(c,) for c in SITE_COUNTRIES], "country string")
+    return generators.synth_sites(spark, n, countries, n_trials=20, seed=42, id_digits=5)
+
+
 def synth_dosing_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled dosing events for patients of the landed sites, as many as landed doses."""
     from trialguard.synth import generators

@@ -48,7 +48,7 @@ def version_report(df: DataFrame, id_column: str, landing_columns=("batch_id", "
     content = [c for c in df.columns if c not in landing_columns]
     return (
         df.where(F.col(id_column).isNotNull())
-        .withColumn("_content", row_fingerprint(content))
+        .withColumn("_content", row_fingerprint(df, content))
         .groupBy(id_column)
         .agg(
             F.count(F.lit(1)).alias("rows"),

@@ -64,12 +64,11 @@ def refresh(
 ) -> DataFrame:
     """Recompute the gold rows of the given published batches; return (batch_id, gold_rows).
 
-    A batch that published nothing has no gold rows; if it had some from an earlier run
-    they are left as they were, matching the untouched published table.
+    A batch that publishes nothing any more loses the gold rows of earlier runs.
     """
     gold_table, rule = RULES[table]
     published = wh.read(table, batch_ids)
-    wh.write_batches(rule(published, config), gold_table)
+    wh.write_batches(rule(published, config), gold_table, batch_ids=batch_ids or ())
     return (
         wh.read(gold_table, batch_ids).groupBy(BATCH).agg(F.count(F.lit(1)).alias("gold_rows"))
     )

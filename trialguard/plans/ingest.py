@@ -76,7 +76,7 @@ def gated_batches(run: GateRun) -> set[str]:
 def stage(run: GateRun, landed: DataFrame, batch_ids: Sequence[str]) -> None:
     """Write the batches to staging, with their row-level check mask."""
     rows = landed.where(F.col(BATCH).isin(list(batch_ids)))
-    run.warehouse.write_batches(gate.with_row_mask(rows, run.suite), run.tables["staging"])
+    run.warehouse.write_batches(gate.with_row_mask(rows, run.suite), run.tables["staging"], batch_ids=batch_ids)
 
 
 def read_staged(run: GateRun, batch_ids: Sequence[str] | None = None) -> DataFrame:
@@ -93,7 +93,7 @@ def audit(run: GateRun, batch_ids: Sequence[str]) -> None:
     failing = gate.failing_ids(narrow, run.suite).select(
         BATCH, run.suite.id_column, "rows", gate.MASK, gate.REASONS
     )
-    run.warehouse.write_batches(failing, run.tables["audit"])
+    run.warehouse.write_batches(failing, run.tables["audit"], batch_ids=batch_ids)
 
 
 def summarise(run: GateRun, batch_ids: Sequence[str]) -> DataFrame:
@@ -167,15 +167,15 @@ def split(run: GateRun, batch_ids: Sequence[str]) -> tuple[DataFrame, DataFrame]
     return valid, invalid_keyed.unionByName(invalid_null)
 
 
-def quarantine(run: GateRun, invalid: DataFrame) -> None:
-    """Write invalid rows with their reason and batch of origin."""
+def quarantine(run: GateRun, invalid: DataFrame, batch_ids: Sequence[str] = ()) -> None:
+    """Write invalid rows with their reason and batch of origin, in place of the batches' old ones."""
     rows = invalid.withColumn("_quarantined_from_branch", F.col(BATCH))
-    run.warehouse.write_batches(rows, run.tables["quarantine"])
+    run.warehouse.write_batches(rows, run.tables["quarantine"], batch_ids=batch_ids)
 
 
-def publish(run: GateRun, valid: DataFrame) -> None:
-    """Write valid rows to the published table; batches without valid rows write nothing."""
-    run.warehouse.write_batches(valid, run.tables["published"])
+def publish(run: GateRun, valid: DataFrame, batch_ids: Sequence[str] = ()) -> None:
+    """Write valid rows to the published table, in place of the batches' old ones."""
+    run.warehouse.write_batches(valid, run.tables["published"], batch_ids=batch_ids)
 
 
 def gate_group(run: GateRun, landed: DataFrame, batch_ids: Sequence[str]) -> None:
@@ -183,8 +183,8 @@ def gate_group(run: GateRun, landed: DataFrame, batch_ids: Sequence[str]) -> Non
     stage(run, landed, batch_ids)
     audit(run, batch_ids)
     valid, invalid = split(run, batch_ids)
-    quarantine(run, invalid)
-    publish(run, valid)
+    quarantine(run, invalid, batch_ids)
+    publish(run, valid, batch_ids)
     run.warehouse.write_batches(summarise(run, batch_ids), run.tables["log"])
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from pyspark.sql import types as T
 
 BATCH = "batch_id"
 _SCHEMA_FILE = "_table_schema.json"
+# Marks the one row that stands in the partition of a batch without rows.
+_NO_ROWS = "_no_rows"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -69,7 +72,8 @@ class Warehouse:
         return jpath, jpath.getFileSystem(conf)
 
     def exists(self, table: str) -> bool:
-        jpath, fs = self._jvm_fs(self.path(table))
+        """Whether the table was created to the end: its schema file is written last."""
+        jpath, fs = self._jvm_fs(f"{self.path(table)}/{_SCHEMA_FILE}")
         return bool(fs.exists(jpath))
 
     def _write_schema(self, table: str, schema: T.StructType) -> None:
@@ -102,8 +106,18 @@ class Warehouse:
         self._write_schema(table, schema)
         return True
 
-    def write_batches(self, df: DataFrame, table: str, partition_column: str = BATCH) -> None:
-        """Replace the partitions present in ``df``; all others stay untouched.
+    def write_batches(
+        self,
+        df: DataFrame,
+        table: str,
+        partition_column: str = BATCH,
+        batch_ids: Sequence[str] = (),
+    ) -> None:
+        """Replace the partitions present in ``df`` and those of ``batch_ids``; all others stay
+        untouched.
+
+        A listed batch without rows in ``df`` loses the rows it had: its partition is replaced
+        too, by a marked row that ``read`` leaves out.
 
         The rows are rebalanced on the partition column first: Adaptive Query Execution
         gathers each batch into few files and splits a batch too large for one task, so
@@ -111,6 +125,9 @@ class Warehouse:
         straggler task.
         """
         self.ensure(table, df.schema, partition_column)
+        if batch_ids:
+            marks = self.spark.createDataFrame([(b, True) for b in batch_ids], f"{partition_column} string, {_NO_ROWS} boolean")
+            df = df.withColumn(_NO_ROWS, F.lit(None).cast("boolean")).unionByName(marks, allowMissingColumns=True)
         (
             df.hint("rebalance", partition_column)
             .write.mode("overwrite")
@@ -123,9 +140,10 @@ class Warehouse:
         """The table with its declared column order; ``batch_ids`` prunes partitions."""
         schema = self.schema(table)
         df = (
-            self.spark.read.schema(schema)
+            self.spark.read.schema(T.StructType([*schema.fields, T.StructField(_NO_ROWS, T.BooleanType())]))
             .option("basePath", self.path(table))
             .parquet(self.path(table))
+            .where(F.col(_NO_ROWS).isNull())
             .select(*schema.fieldNames())
         )
         if batch_ids is not None:

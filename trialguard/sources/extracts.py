@@ -122,6 +122,11 @@ def _text(c: Column) -> Column:
     return F.when(c != "", c)
 
 
+def _is_array(text: Column) -> Column:
+    """Whether JSON text is one array from its first character to its last."""
+    return text.rlike(r"\A\s*\[[^\[\]]*\]\s*\z")
+
+
 def parse_log(text: Column) -> Column:
     """JSON log text to ``array<struct<timestamp, temp_c>>``; anything that is not a JSON
     array of objects gives null."""
@@ -137,12 +142,12 @@ def parse_log(text: Column) -> Column:
             ),
         ),
     )
-    return F.when(F.ltrim(t).startswith("["), typed)
+    return F.when(_is_array(t), typed)
 
 
 def parse_range(text: Column) -> Column:
     t = _text(text)
-    return F.when(F.ltrim(t).startswith("["), F.from_json(t, _RANGE, _JSON_OPTIONS))
+    return F.when(_is_array(t), F.from_json(t, _RANGE, _JSON_OPTIONS))
 
 
 def type_shipment_lines(lines: DataFrame, keep: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:

@@ -130,7 +130,7 @@ def cold_chain_alerts(config) -> AlertWriter:
             "shipment_id", "batch_id", "severity", "breach_start", "breach_end",
             "breach_duration_minutes", "max_excursion_c",
         )
-        wh.write_batches(alerts, "cold_chain_alerts")
+        wh.write_batches(alerts, "cold_chain_alerts", batch_ids=batch_ids)
 
     return write
 
@@ -144,6 +144,6 @@ def dosing_alerts(config) -> AlertWriter:
         alerts = wh.read(gold.DOSING, batch_ids).where(F.col("is_deviation")).select(
             "event_id", "batch_id", "delta_days", "severity", "source"
         )
-        wh.write_batches(alerts, "dosing_alerts")
+        wh.write_batches(alerts, "dosing_alerts", batch_ids=batch_ids)
 
     return write

@@ -72,6 +72,7 @@ def synth_sites(
     at_risk_rate: float = 0.15,
     defect_rate: float = 0.01,
     as_of: dt.date = dt.date(2026, 6, 30),
+    id_digits: int = 7,
 ) -> DataFrame:
     """Sites with enrollment drawn at a healthy or an at-risk pace, plus labels."""
     ids = spark.range(n_sites).withColumnRenamed("id", "n")
@@ -92,7 +93,7 @@ def synth_sites(
     actual = F.least(F.greatest(drawn, F.lit(0.0)), target.cast("double")).cast("int")
     defect = u("defect") < defect_rate
     base = ids.select(
-        F.format_string("SITE-%07d", key + 1).alias("site_id"),
+        F.format_string(f"SITE-%0{id_digits}d", key + 1).alias("site_id"),
         F.format_string("TRIAL-%04d", F.floor(u("trial") * n_trials) + 1).alias("trial_id"),
         target.alias("enrollment_target"),
         F.when(defect, F.lit(-1)).otherwise(actual).alias("enrollment_actual"),

@@ -1,9 +1,9 @@
 """Daily entry point: gate the day's batches of the three landed tables, then refresh the
 gold rule tables from what was published.
 
-The three tables are independent: a failure while gating one table's batches leaves those
-batches unpublished (their gate log row is never written, so the next run retries them) and
-the other tables go on. Thresholds and ``as_of`` come from :class:`RuleConfig`.
+The three tables are independent: if one fails, the other tables go on, and the run then ends
+with an error that names the failed ones. Batches without a gate log row weren't finished;
+running the day again replaces whatever part of them was written. Thresholds and ``as_of`` come from :class:`RuleConfig`.
 """
 
 from __future__ import annotations
@@ -59,10 +59,12 @@ def run_daily(
     """Gate and publish the given landing days (all by default), then refresh gold.
 
     Returns one row per (table, batch) gated in this run: published and quarantined
-    counts and the gold rows written from the batch.
+    counts and the gold rows written from the batch. Raises an ExceptionGroup, after all tables
+    were tried, if any failed.
     """
     days = list(days) if days is not None else None
     outcomes: list[DataFrame] = []
+    failures: dict[str, Exception] = {}
     for table in TABLES:
         run = GateRun(warehouse, suite_for(table), table)
         try:
@@ -82,8 +84,11 @@ def run_daily(
                     F.coalesce(F.col("gold_rows"), F.lit(0).cast("long")).alias("gold_rows"),
                 )
             )
-        except Exception:
-            log.exception("gating %s failed; its unlogged batches stay unpublished", table)
+        except Exception as error:
+            log.exception("%s failed; the other tables go on", table)
+            failures[table] = error
+    if failures:
+        raise ExceptionGroup(f"failed tables: {', '.join(failures)}", list(failures.values()))
     if not outcomes:
         return spark.createDataFrame([], OUTCOME)
     result = outcomes[0]

@@ -199,9 +199,11 @@ def gate_table(
 
     With ``resume`` (the default) batches already logged are skipped, so calling this again
     after a stop finishes the work without repeating it. ``batches_per_commit`` bounds how
-    many batches one commit group holds (all pending batches by default).
+    many batches one commit group holds (all pending batches by default). Rows without a batch
+    id form a batch of their own, whose id is empty text.
     """
     wh = run.warehouse
+    landed = landed.withColumn(BATCH, F.coalesce(BATCH, F.lit("")))
     wh.ensure(run.tables["published"], landed.schema)
     order = landing_order(landed)
     if batch_ids is not None:

@@ -137,14 +137,17 @@ class Warehouse:
         )
 
     def read(self, table: str, batch_ids: list[str] | None = None) -> DataFrame:
-        """The table with its declared column order; ``batch_ids`` prunes partitions."""
+        """The table with its declared column order; ``batch_ids`` prunes partitions.
+
+        Partitions can't tell an empty batch id from a missing one; both read as empty text.
+        """
         schema = self.schema(table)
         df = (
             self.spark.read.schema(T.StructType([*schema.fields, T.StructField(_NO_ROWS, T.BooleanType())]))
             .option("basePath", self.path(table))
             .parquet(self.path(table))
             .where(F.col(_NO_ROWS).isNull())
-            .select(*schema.fieldNames())
+            .select(*(F.coalesce(BATCH, F.lit("")).alias(BATCH) if c == BATCH else c for c in schema.fieldNames()))
         )
         if batch_ids is not None:
             df = df.where(F.col(BATCH).isin(list(batch_ids)))

@@ -9,10 +9,13 @@ complete, so no row is ever published and later found invalid:
 3. a batch closes when the stream's latest landed_at has moved more than ``lateness``
    past the batch's own latest row; closed batches are gated exactly as the batch job does
    (stage, audit, quarantine, publish, log), and the rule's alerts for them are written;
-4. when the stream ends (or on demand) :meth:`GateStream.flush` closes every open batch.
+4. once a batch's alerts are written, the last micro-batch gated with it is noted. Rows that
+   land later reopen their batch: it is gated anew as a whole, and its rows and alerts are
+   replaced;
+5. when the stream ends (or on demand) :meth:`GateStream.flush` closes every open batch.
 
-Spark's checkpoint records which files were consumed; the gate log records which batches
-were gated; both are replay-safe, so a restart neither loses nor repeats rows or alerts.
+Spark's checkpoint records which files were consumed. A stop before a batch's note is written
+leaves the batch open, so a restart neither loses nor repeats rows or alerts.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trialguard.operators.checks import Suite
-from trialguard.plans.ingest import GateRun, gate_table, gated_batches
+from trialguard.plans.ingest import GateRun, gate_table
 from trialguard.plans.warehouse import BATCH, Warehouse
 
 EPOCH = "_epoch"
@@ -53,6 +56,7 @@ class GateStream:
         self.on_published = on_published
         self.arrivals = f"{table}_arrivals"
         self.progress = f"{table}_stream_progress"
+        self.gated = f"{table}_stream_gated"
 
     # -- per micro-batch ---------------------------------------------------------------------
 
@@ -64,40 +68,44 @@ class GateStream:
         )
         wh.write_batches(latest, self.progress, EPOCH)
 
-    def _open_batches(self) -> tuple[list[tuple[str, dt.datetime | None]], dt.datetime | None]:
+    def _open_batches(self) -> DataFrame | None:
+        """(batch_id, latest, epoch) of batches with rows that weren't gated yet."""
         wh = self.run.warehouse
         if not wh.exists(self.progress):
-            return [], None
-        per_batch = wh.read(self.progress).groupBy(BATCH).agg(F.max("latest").alias("latest"))
-        rows = per_batch.collect()
-        done = gated_batches(self.run)
-        stamps = [r["latest"] for r in rows if r["latest"] is not None]
-        newest = max(stamps) if stamps else None
-        return [(r[BATCH], r["latest"]) for r in rows if r[BATCH] not in done], newest
-
-    def _gate(self, batch_ids: list[str]) -> None:
-        if not batch_ids:
+            return None
+        arrived = wh.read(self.progress).groupBy(BATCH).agg(
+            F.max("latest").alias("latest"), F.max(EPOCH).alias("epoch")
+        )
+        if not wh.exists(self.gated):
+            return arrived
+        known = arrived.join(wh.read(self.gated), BATCH, "left")
+        return known.where("gated_epoch is null or epoch > gated_epoch").drop("gated_epoch")
+
+    def _gate(self, batches: DataFrame) -> None:
+        """Gate the batches with all their rows, write their alerts, then note them as done."""
+        epochs = {r[BATCH]: r["epoch"] for r in batches.collect()}
+        if not epochs:
             return
-        wh = self.run.warehouse
+        wh, batch_ids = self.run.warehouse, sorted(epochs)
         landed = wh.read(self.arrivals).where(F.col(BATCH).isin(batch_ids)).drop(EPOCH)
-        gate_table(self.run, landed, batch_ids=batch_ids)
+        gate_table(self.run, landed, batch_ids=batch_ids, resume=False)
         if self.on_published is not None:
             self.on_published(wh, batch_ids)
+        done = self.spark.createDataFrame(list(epochs.items()), f"{BATCH} string, gated_epoch long")
+        wh.write_batches(done, self.gated)
 
     def process(self, rows: DataFrame, epoch_id: int) -> None:
         """``foreachBatch`` handler: record arrivals, then gate the batches that closed."""
         self._record(rows, epoch_id)
-        open_batches, newest = self._open_batches()
-        if newest is None:
-            return
-        horizon = newest - self.lateness
-        closed = [b for b, latest in open_batches if latest is not None and latest < horizon]
-        self._gate(sorted(closed))
+        newest = self.run.warehouse.read(self.progress).agg(F.max("latest")).first()[0]
+        if newest is not None:
+            self._gate(self._open_batches().where(F.col("latest") < F.lit(newest - self.lateness)))
 
     def flush(self) -> None:
         """Gate every batch still open, as at the end of the stream."""
-        open_batches, _ = self._open_batches()
-        self._gate(sorted(b for b, _ in open_batches))
+        open_batches = self._open_batches()
+        if open_batches is not None:
+            self._gate(open_batches)
 
     # -- running -----------------------------------------------------------------------------
 

@@ -37,9 +37,16 @@ BLOCKS = frozenset("address article aside blockquote body center dd details dial
 #: Elements without content, and elements whose content is no markup.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("iframe noembed noframes noscript script style template textarea title xmp".split())
-#: Elements, and words in class names and ids, that mark what is no main text.
-SIDE_ELEMENTS = frozenset("aside button dialog footer form head header menu nav object select svg".split())
+#: Elements that hold no main text, unless an article or a page's heading lies in them.
+SIDE_ELEMENTS = frozenset("aside button dialog footer head menu nav object select svg".split())
+#: Words in class names and ids that hint at side text, and words that may stand beside them there.
 SIDE_NAMES = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+PLAIN_NAMES = frozenset("area bar block bottom box buttons container form group inner item items left links list main outer posts primary right secondary section site slot top wrap wrapper".split())
+#: Elements whose names count. Ids of headings and sections are often made from their titles.
+NAMED = frozenset("center div dl fieldset li ol p table ul".split())
+#: A hint counts for an element with so few characters or with such a share of the page's text.
+SMALL = 200
+SMALL_SHARE = 1 / 3
 #: An element that a start tag ends if it is the innermost open one of these.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("td", "th", "tr"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
@@ -49,21 +56,66 @@ NAMES = re.compile(r"\b(class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", r
 WORDS = re.compile(r"[a-z]+")
 
 
-def text_blocks(html: str) -> Iterator[tuple[str, str]]:
-    """(path, text) of each block in page order; blocks of side elements are left out.
+def hinted(tag: str, attributes: str, path: str) -> bool:
+    """Whether an element's tag or names hint that it holds side text."""
+    if tag in ("form", "header"):
+        return "/article" not in path
+    if tag not in NAMED or not attributes:
+        return False
+    names = (WORDS.findall(name) for m in NAMES.finditer(attributes) for name in (m[2] or m[3] or m[4] or "").lower().split())
+    return any(not SIDE_NAMES.isdisjoint(words) and SIDE_NAMES.union(PLAIN_NAMES).issuperset(words) for words in names)
+
+
+@dataclass(slots=True)
+class Element:
+    """An element of a page while it is read. `size` counts the characters of the text in it."""
+
+    tag: str
+    path: str
+    parent: Element | None = None
+    hint: bool = False
+    size: int = 0
+    holds_article: bool = False
+
+    def around(self) -> Iterator[Element]:
+        """The element and those that it lies in."""
+        element: Element | None = self
+        while element:
+            yield element
+            element = element.parent
+
+
+def without_sides(blocks: list[tuple[Element, str]]) -> list[tuple[str, str]]:
+    """(path, text) of the blocks outside side elements and outside small elements with a hint."""
+    for element, text in blocks:
+        around = list(element.around())
+        article = False
+        for e in around:
+            e.size += len(text)
+            article = article or e.tag in ("article", "main", "h1")
+            e.holds_article = e.holds_article or article
+    rest = [(e, t) for e, t in blocks if not any(x.tag in SIDE_ELEMENTS and not x.holds_article for x in e.around())]
+    small = max(SMALL, SMALL_SHARE * sum(len(t) for _, t in rest))
+    kept = [(e, t) for e, t in rest if not any(x.hint and x.size <= small and not (x.holds_article and x.tag != "header") for x in e.around())]
+    return [(e.path, t) for e, t in kept or rest]
+
+
+def text_blocks(html: str) -> list[tuple[str, str]]:
+    """(path, text) of each block in page order, but for small parts that are no main text.
 
     A path joins the labels of the open block elements with "/"; a label is the tag's name and its
     class. Inside a block white space becomes one space.
     """
-    open_tags: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, whether it is left out
+    open_elements = [Element("", "")]
+    blocks: list[tuple[Element, str]] = []
     parts: list[str] = []
     at = 0
 
-    def block() -> Iterator[tuple[str, str]]:
+    def block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
-        if text and not open_tags[-1][2]:
-            yield open_tags[-1][1], text
+        if text:
+            blocks.append((open_elements[-1], text))
 
     while found := TAG.search(html, at):
         if found.start() > at:
@@ -78,26 +130,24 @@ def text_blocks(html: str) -> Iterator[tuple[str, str]]:
         elif tag == "br":
             parts.append(" ")
         elif tag in BLOCKS or tag in SIDE_ELEMENTS:
-            yield from block()
+            block()
             if found[1]:
-                depth = next((n for n in range(len(open_tags) - 1, 0, -1) if open_tags[n][0] == tag), None)
+                depth = next((n for n in range(len(open_elements) - 1, 0, -1) if open_elements[n].tag == tag), None)
                 if depth:
-                    del open_tags[depth:]
+                    del open_elements[depth:]
                 continue
-            if open_tags[-1][0] == "p" or open_tags[-1][0] in ENDS.get(tag, ()):
-                open_tags.pop()
-                if tag == "tr" and open_tags[-1][0] == "tr":
-                    open_tags.pop()
+            if open_elements[-1].tag == "p" or open_elements[-1].tag in ENDS.get(tag, ()):
+                open_elements.pop()
+                if tag == "tr" and open_elements[-1].tag == "tr":
+                    open_elements.pop()
             if tag not in VOID:
-                names = [(m[1].lower(), (m[2] or m[3] or m[4] or "").lower()) for m in NAMES.finditer(found[3])] if found[3] else []
-                _, path, out = open_tags[-1]
-                own = tag in SIDE_ELEMENTS and not (tag == "header" and "/article" in path)
-                own = own or any(w in SIDE_NAMES for _, value in names for w in WORDS.findall(value)) and tag not in ("html", "body")
-                classes = "".join(f".{value.split()[0]}" for name, value in names if name == "class" and value.split())
-                path = f"{path}/{tag}{classes}" if len(open_tags) <= DEPTH else path
-                open_tags.append((tag, path, out or own))
+                parent = open_elements[-1]
+                classes = next((c.split()[0] for m in NAMES.finditer(found[3]) if m[1].lower() == "class" and (c := (m[2] or m[3] or m[4] or "").lower()).strip()), "") if found[3] else ""
+                path = f"{parent.path}/{tag}{classes and '.' + classes}" if len(open_elements) <= DEPTH else parent.path
+                open_elements.append(Element(tag, path, parent, hinted(tag, found[3], parent.path)))
     parts.append(UNFINISHED.sub("", html[at:]))
-    yield from block()
+    block()
+    return without_sides(blocks)
 
 
 @dataclass
@@ -164,7 +214,7 @@ def induce(pages: list[str]) -> str | None:
 
 def main_text(html: str | None, path: str | None = None) -> str:
     """Blocks of the main text, one to a line; path is the host's wrapper."""
-    blocks = list(text_blocks(html or ""))
+    blocks = text_blocks(html or "")
     kept = [t for p, t in blocks if path and (p == path or p.startswith(path + "/"))]
     kept = kept or [t for p, t in blocks if re.search(r"/(article|main)\b", p)]
     return "\n".join(kept or [t for _, t in blocks])

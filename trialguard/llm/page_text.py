@@ -1,17 +1,17 @@
-"""Extracting the main text of web pages with wrappers induced from pages of the same host.
+"""Extracting the main text of web pages with templates learned from all pages of a host.
 
-For each host, a few pages chosen by hash are parsed and aligned with one another by simple tree
-matching: two nodes match if their labels are equal, and their children are aligned in order so
-that the most nodes match. Nodes whose text is constant over the pages are the host's template;
-nodes whose text varies are slots. The wrapper is the path to the element that holds most of the
-varying text. Every page is then parsed once, and the blocks of text below its host's path are
-kept, but for menus, adverts, comments and the like, which their tags and class names tell.
+Pages of a host are aligned by the paths of their elements: blocks of text at equal paths match.
+Pages with the same grouping elements share a layout. Spark counts on how many different pages of
+each layout, and of the host as a whole, a text stands at a path. Texts that stand on most of them
+are the template; the others fill slots. A layout's wrapper is the path to the element that holds
+most of the text in slots. A page's main text is what lies below its layout's wrapper, but for small parts such as menus and adverts, which tags and names tell.
 
-A page without that path, or of a host from which nothing was learned, gives the text of its
-article or main element, or else all its text but for the parts named above.
+If the wrapper holds less than half of a page's own text, or nothing was learned for its layout, the
+page gives the text of its article or main element if that holds half, or else all its own text.
 
-Null and empty html give an empty text. Pages without a url form one host. Repeated rows give the
-same text each. Broken markup is read leniently: ends that are missing are implied.
+Null and empty html give an empty text. Pages without a url form one host. Copies of a page count
+once for the template and give the same text each. Broken markup is read leniently: ends that are
+missing are implied.
 """
 
 from __future__ import annotations
@@ -19,17 +19,21 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Pages of each host that its wrapper is induced from, at most.
-SAMPLE = 12
-#: Characters of a page that are read for its host's wrapper; extraction reads all.
-SAMPLE_CHARACTERS = 200_000
+from trialguard.llm.stored import stored
+
+#: A text is of the template if it stands on so many different pages and such a share of them all.
+LEAST_PAGES = 3
+LEAST_SHARE = 0.8
+#: The share of the text in slots that an element has to hold to be the wrapper or around it.
+WRAPPED = 0.7
 #: Elements nested deeper count as part of the one at this depth.
 DEPTH = 40
 
@@ -54,6 +58,11 @@ TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*
 UNFINISHED = re.compile(r"<[!?/A-Za-z][^>]*\Z")
 NAMES = re.compile(r"\b(class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORDS = re.compile(r"[a-z]+")
+#: The part of a path that ends with an article or main element or else with the last grouping one.
+SLOT = re.compile(r"(?:(?!/(?:article|main)\b).)*?/(?:article|main)\b[^/]*|(?:.*/(?:html|body|center|div|section|form|table)\b[^/]*)?")
+
+SHAPE = pa.struct([("layout", pa.int64()), ("page", pa.int64()), ("blocks", pa.list_(pa.struct([("id", pa.int64()), ("slot", pa.string()), ("size", pa.int32())])))])
+PARSED = pa.struct([("layout", pa.int64()), ("paths", pa.list_(pa.string())), ("texts", pa.list_(pa.string())), ("ids", pa.list_(pa.int64()))])
 
 
 def hinted(tag: str, attributes: str, path: str) -> bool:
@@ -150,74 +159,65 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
     return without_sides(blocks)
 
 
-@dataclass
-class Node:
-    """An element of a page's tree. Equal neighbours are one node that holds the texts of all."""
-
-    label: str
-    path: str = ""
-    texts: list[str] = field(default_factory=list)
-    children: list[Node] = field(default_factory=list)
-
-
-def tree(html: str) -> Node:
-    """The elements of a page that hold text."""
-    root = Node("")
-    for path, text in text_blocks(html):
-        node = root
-        for label in path.split("/")[1:]:
-            if not node.children or node.children[-1].label != label:
-                node.children.append(Node(label, f"{node.path}/{label}"))
-            node = node.children[-1]
-        node.texts.append(text)
-    return root
-
-
-def match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """How many nodes of two trees match at most, in order and with equal labels, and which."""
-    if a.label != b.label:
-        return 0, []
-    best: list[list[tuple[int, list]]] = [[(0, [])] * (len(b.children) + 1) for _ in range(len(a.children) + 1)]
-    for i, x in enumerate(a.children, 1):
-        for j, y in enumerate(b.children, 1):
-            best[i][j] = max(best[i - 1][j], best[i][j - 1], key=lambda s: s[0])
-            if x.label == y.label:
-                n, pairs = match(x, y)
-                if best[i - 1][j - 1][0] + n > best[i][j][0]:
-                    best[i][j] = best[i - 1][j - 1][0] + n, [*best[i - 1][j - 1][1], *pairs]
-    n, pairs = best[-1][-1]
-    return n + 1, [(a, b), *pairs]
+def number(*parts: str) -> int:
+    """64 bits that stand for some strings."""
+    return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
-def induce(pages: list[str]) -> str | None:
-    """The path to the main text on pages of one host, or None if they don't vary."""
-    trees = {tuple(text_blocks(p)): tree(p) for p in sorted(set(pages), key=lambda p: (-len(p), p))}
-    if len(trees) < 2:
-        return None
-    first, *others = trees.values()
-    texts: dict[str, list[tuple[str, ...]]] = {}
-    for other in others:
-        for a, b in match(first, other)[1]:
-            texts.setdefault(a.path, [tuple(a.texts)]).append(tuple(b.texts))
-    varying = Counter({path: sum(len(t) for some in set(found) for t in some) for path, found in texts.items() if len(set(found)) > 1})
-    if not varying.total():
-        return None
-    node, path = first, ""
-    while not re.fullmatch(r"(article|main)\b.*", node.label):
-        inside = [(sum(n for p, n in varying.items() if p == c.path or p.startswith(c.path + "/")), c) for c in node.children if c.children]
-        most, child = max(inside, key=lambda x: x[0], default=(0, node))
-        if most < 0.7 * varying.total():
+def slot(path: str) -> str:
+    """The path to the innermost grouping element around a block, not below an article."""
+    return SLOT.match(path)[0]
+
+
+def layout(blocks: list[tuple[str, str]]) -> int:
+    """Stands for the grouping elements of a page that hold text."""
+    return number(*sorted({slot(p) for p in {p for p, _ in blocks}}))
+
+
+def below(path: str, top: str) -> bool:
+    return path == top or path.startswith(top + "/")
+
+
+def wrapper(sizes: dict[str, int]) -> str | None:
+    """The path to the element that holds most of the text; sizes has the characters at each path."""
+    path = ""
+    while not re.search(r"/(article|main)\b[^/]*$", path):
+        inside: Counter[str] = Counter()
+        for p, n in sizes.items():
+            if p != path and below(p, path):
+                inside["/".join(p.split("/")[: path.count("/") + 2])] += n
+        child = max(inside, key=lambda p: (inside[p], p), default=None)
+        if child is None or inside[child] < WRAPPED * sum(sizes.values()):
             break
-        node, path = child, child.path
+        path = child
     return path or None
 
 
-def main_text(html: str | None, path: str | None = None) -> str:
-    """Blocks of the main text, one to a line; path is the host's wrapper."""
+def induce(pages: list[str]) -> str | None:
+    """The path to the main text on pages of one layout, or None if they don't vary."""
+    different = {tuple(text_blocks(p)) for p in pages}
+    counts = Counter(b for blocks in different for b in set(blocks))
+    sizes: Counter[str] = Counter()
+    for (path, text), n in counts.items():
+        if n < max(2, LEAST_SHARE * len(different)):
+            sizes[slot(path)] += n * len(text)
+    return wrapper(sizes) if len(different) > 1 else None
+
+
+def chosen(paths: list[str], texts: list[str], ids: list[int], path: str | None, template: set[int]) -> str:
+    """The main text from a page's blocks, one to a line."""
+    own = list(zip(paths, texts))
+    half = sum(len(t) for _, t in own) / 2
+    for kept in ([t for p, t in own if path and below(p, path)], [t for p, t in own if re.search(r"/(article|main)\b", p)]):
+        if kept and sum(map(len, kept)) >= half:
+            return "\n".join(kept)
+    return "\n".join(t for _, t in own)
+
+
+def main_text(html: str | None, path: str | None = None, template: set[int] = frozenset()) -> str:
+    """A page's main text; path is its layout's wrapper, template the numbers of constant blocks."""
     blocks = text_blocks(html or "")
-    kept = [t for p, t in blocks if path and (p == path or p.startswith(path + "/"))]
-    kept = kept or [t for p, t in blocks if re.search(r"/(article|main)\b", p)]
-    return "\n".join(kept or [t for _, t in blocks])
+    return chosen([p for p, _ in blocks], [t for _, t in blocks], [number(*b) for b in blocks], path, template)
 
 
 def host(url: Column) -> Column:
@@ -225,33 +225,73 @@ def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
 
 
-def wrappers(pages: DataFrame, id_column: str = "page_id") -> DataFrame:
-    """Per host the path to its pages' main text, from at most SAMPLE of its pages."""
-    key = F.xxhash64(F.col(id_column))
-    drawn = pages.select(host(F.col("url")).alias("host"), key.alias("key")).where(F.col(id_column).isNotNull())
-    drawn = drawn.groupBy("host", F.pmod("key", F.lit(SAMPLE)).alias("_part")).agg(F.min("key").alias("key")).select("key", F.col("host").alias("_host"))
-    html = F.substring("html", 1, SAMPLE_CHARACTERS)
-    chosen = pages.select(key.alias("key"), host(F.col("url")).alias("host"), html.alias("html")).join(drawn, "key").where("host = _host and html is not null")
-    listed = chosen.groupBy("host", "key").agg(F.min("html").alias("html")).groupBy("host").agg(F.collect_list("html").alias("htmls"))
+def shapes(pages: DataFrame) -> DataFrame:
+    """Each different page of a host once: site, layout and its blocks' numbers, paths and sizes."""
+
+    @F.arrow_udf("struct<layout:long,page:long,blocks:array<struct<id:long,slot:string,size:int>>>")
+    def shaped(htmls: pa.Array) -> pa.Array:
+        out = []
+        for html in htmls:
+            blocks = text_blocks(html.as_py() or "")
+            ids = [number(*b) for b in blocks]
+            once = {n: {"id": n, "slot": slot(p), "size": len(t)} for n, (p, t) in zip(ids, blocks)}
+            out.append({"layout": layout(blocks), "page": number(*map(str, ids)), "blocks": list(once.values())})
+        return pa.array(out, SHAPE)
+
+    site = F.xxhash64(host(F.col("url")))
+    read = pages.select(site.alias("site"), shaped(F.col("html").cast("string")).alias("shape")).select("site", "shape.*")
+    read = read.where(F.size("blocks") > 0).withColumn("layout", F.xxhash64("site", "layout"))
+    return stored(read.dropDuplicates(["site", "page"]), "page-shapes")
+
+
+def templates(pages: DataFrame) -> DataFrame:
+    """Per layout the path to its pages' main text and the numbers of the template's blocks."""
+    different = shapes(pages)
+    groups = F.explode(F.array("site", "layout")).alias("group")
+    totals = different.select(groups).groupBy("group").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    counts = different.select(groups, "blocks.id").select("group", F.explode("id").alias("id")).groupBy("group", "id").agg(F.count("*").alias("n"))
+    constant = counts.where(F.col("n") >= LEAST_PAGES).join(totals, "group").where(F.col("n") >= LEAST_SHARE * F.col("pages"))
+    constant = stored(constant.groupBy("group").agg(F.collect_list("id").alias("ids")), "page-templates")
+
+    none = F.array().cast("array<bigint>")
+    of = lambda group: constant.select(F.col("group").alias(group), F.col("ids").alias(f"{group}_ids"))
+    layouts = different.groupBy("site", "layout").agg(F.count("*").alias("pages")).join(of("site"), "site", "left").join(of("layout"), "layout", "left")
+    layouts = stored(layouts.select("layout", "pages", F.array_union(F.coalesce("site_ids", none), F.coalesce("layout_ids", none)).alias("template")), "page-layouts")
+
+    filled = different.join(layouts.where(F.col("pages") >= LEAST_PAGES), "layout")
+    filled = filled.select("layout", F.explode(F.filter("blocks", lambda b: ~F.array_contains("template", b["id"]))).alias("b"))
+    sizes = filled.groupBy("layout", "b.slot").agg(F.sum("b.size").alias("size")).groupBy("layout").agg(F.collect_list(F.struct("slot", "size")).alias("sizes"))
 
     @F.arrow_udf("string")
-    def induced(lists: pa.Array) -> pa.Array:
-        return pa.array([induce(some.as_py()) for some in lists], pa.string())
+    def wrapped(lists: pa.Array) -> pa.Array:
+        return pa.array([wrapper({x["slot"]: x["size"] for x in some.as_py()}) for some in lists], pa.string())
 
-    return listed.select("host", induced("htmls").alias("path"))
+    paths = sizes.select("layout", wrapped("sizes").alias("path"))
+    learned = layouts.join(paths, "layout", "left").select("layout", "path", "template").where("path is not null or size(template) > 0")
+    return stored(learned, "page-wrappers")  # read anew, so that Spark can split a layout with many pages in a later join
 
 
-def extract(pages: DataFrame, id_column: str = "page_id") -> DataFrame:
+def extract(pages: DataFrame) -> DataFrame:
     """pages (with url and html) without their html, with `text`, the main text."""
 
+    @F.arrow_udf("struct<layout:long,paths:array<string>,texts:array<string>,ids:array<long>>")
+    def parsed(htmls: pa.Array) -> pa.Array:
+        out = []
+        for html in htmls:
+            blocks = text_blocks(html.as_py() or "")
+            out.append({"layout": layout(blocks), "paths": [p for p, _ in blocks], "texts": [t for _, t in blocks], "ids": [number(*b) for b in blocks]})
+        return pa.array(out, PARSED)
+
     @F.arrow_udf("string")
-    def extracted(htmls: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array([main_text(h.as_py(), p.as_py()) for h, p in zip(htmls, paths)], pa.string())
+    def texts(paths: pa.Array, texts: pa.Array, ids: pa.Array, tops: pa.Array, constant: pa.Array) -> pa.Array:
+        columns = (c.to_pylist() for c in (paths, texts, ids, tops, constant))
+        return pa.array([chosen(p, t, n, top, set(some or ())) for p, t, n, top, some in zip(*columns)], pa.string())
 
     others = [c for c in pages.columns if c not in ("html", "text")]
-    learned = wrappers(pages, id_column).select(F.col("host").alias("_host"), F.col("path").alias("_path"))
-    joined = pages.join(learned, host(pages["url"]) == F.col("_host"), "left")
-    return joined.select(*(pages[c] for c in others), extracted(pages["html"].cast("string"), "_path").alias("text"))
+    read = pages.select(*others, F.xxhash64(host(F.col("url"))).alias("_site"), parsed(F.col("html").cast("string")).alias("_page"))
+    read = read.withColumn("_layout", F.xxhash64("_site", "_page.layout"))
+    learned = templates(pages).select(F.col("layout").alias("_layout"), F.col("path").alias("_path"), F.col("template").alias("_template"))
+    return read.join(learned, "_layout", "left").select(*others, texts("_page.paths", "_page.texts", "_page.ids", "_path", "_template").alias("text"))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

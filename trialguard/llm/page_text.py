@@ -4,7 +4,8 @@ Pages of a host are aligned by the paths of their elements: blocks of text at eq
 Pages with the same grouping elements share a layout. Spark counts on how many different pages of
 each layout, and of the host as a whole, a text stands at a path. Texts that stand on most of them
 are the template; the others fill slots. A layout's wrapper is the path to the element that holds
-most of the text in slots. A page's main text is what lies below its layout's wrapper, but for small parts such as menus and adverts, which tags and names tell.
+most of the text in slots. A page's main text is what lies below its layout's wrapper and is not
+of the template, but for small parts such as menus and adverts, which tags and names tell.
 
 If the wrapper holds less than half of a page's own text, or nothing was learned for its layout, the
 page gives the text of its article or main element if that holds half, or else all its own text.
@@ -206,7 +207,7 @@ def induce(pages: list[str]) -> str | None:
 
 def chosen(paths: list[str], texts: list[str], ids: list[int], path: str | None, template: set[int]) -> str:
     """The main text from a page's blocks, one to a line."""
-    own = list(zip(paths, texts))
+    own = [(p, t) for p, t, n in zip(paths, texts, ids) if n not in template] or list(zip(paths, texts))
     half = sum(len(t) for _, t in own) / 2
     for kept in ([t for p, t in own if path and below(p, path)], [t for p, t in own if re.search(r"/(article|main)\b", p)]):
         if kept and sum(map(len, kept)) >= half:

@@ -3,10 +3,13 @@
 Four kinds have a fixed format: e-mail addresses, IP addresses, card numbers and phone numbers.
 Their matches are seeds. Each seed stands in a context, the two words before it or the two after
 it, and a context that surrounds seeds is a pattern for its kind. Other words that hold digits are
-instances to judge. Over some rounds Spark scores the graph of patterns and instances: a pattern's
+instances to judge, and so are runs of neighbouring groups of digits such as "0171 234 5678". In
+rounds, until one finds nothing new, Spark scores the graph of patterns and instances: a pattern's
 confidence is the share of its different instances that are known to be of the kind, and an
 instance joins the known ones once patterns of high confidence surround it. So "customer id NNN",
 written where card numbers usually are, is found although no format describes it.
+A value found in one place is found everywhere, but for those of fewer than 5 characters: they count
+only in their context.
 
 Texts are scanned once, in place. Only digit-bearing words and their contexts are shuffled, after
 equal ones are combined, so copies and common contexts weigh little.
@@ -28,8 +31,6 @@ from trialguard.llm.stored import stored, text_key
 
 #: In the order in which spans that start together are listed.
 KINDS = ("email", "ip", "card", "phone")
-#: Rounds of scoring patterns and instances.
-ROUNDS = 3
 #: A pattern counts from so many different known instances and such a share of all its instances.
 LEAST_SEEDS = 5
 LEAST_CONFIDENCE = 0.9
@@ -42,6 +43,11 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 NO_DIGITS = re.compile(r"[^0-9]+")
 SPACE = re.compile(r"\s")
+#: Two or more groups of digits with single spaces between them.
+GROUP = r"\(?[0-9][0-9()/.-]*+(?![^\s\"'\]}>,;:!?])"
+RUN = re.compile(rf"(?<![^\s\"'(\[{{<:=#]){GROUP}(?:[\x20\xa0]{GROUP})++")
+#: Values with fewer characters, spaces aside, are told apart by their context.
+SHORT = 5
 #: Characters before and after an instance in which its context's words are looked for.
 AROUND = 80
 
@@ -92,13 +98,36 @@ def _context(text: str, start: int, end: int) -> tuple[str, str]:
     return DIGIT.sub("0", " ".join(before)), DIGIT.sub("0", " ".join(after))
 
 
+def _instance(text: str, start: int, end: int, first: int, last: int) -> tuple:
+    """An instance without a kind, in the words from first to last. Short values include their context."""
+    value, around = text[start:end], _context(text, first, last)
+    return start, end, value if len("".join(value.split())) >= SHORT else "\n".join((value, *around)), None, *around
+
+
+def digit_runs(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of neighbouring groups of digits, without final marks and brackets that have no partner."""
+    for m in RUN.finditer(text):
+        start, end = m.start(), m.start() + len(m[0].rstrip("(/.-"))
+        start += text[start] == "(" and text.find(")", start, end - 1) < 0
+        end -= text[end - 1] == ")" and text.count(")", start, end) > text.count("(", start, end)
+        yield start, end
+
+
 def instances(text: str, spans: list[tuple[int, int, int, str]]) -> list[tuple]:
-    """(start, end, value, kind, before, after) of the spans and of other words that hold digits.
+    """(start, end, value, kind, before, after) of the spans, of other words with digits and of digit runs.
 
-    The kind of the latter is null. A word ends at white space; outer punctuation is left out.
+    The kind of the latter two is null. A word ends at white space; outer punctuation is left out.
+    Short words in a run are judged as part of it, longer ones also alone.
     """
     found = [(a, b, text[a:b], kind, *_context(text, a, b)) for a, _, b, kind in spans]
     taken, n, at = sorted((a, b) for a, _, b, _ in spans), 0, 0
+    runs, k = list(digit_runs(text)) if DIGIT.search(text) else [], 0
+    runs = [(a, b) for a, b in runs if not any(x < b and a < y for x, y in taken)] if taken else runs
+    for start, end in runs:
+        first, space = start, SPACE.search(text, end)
+        while first > 0 and not text[first - 1].isspace():
+            first -= 1
+        found.append(_instance(text, start, end, first, space.start() if space else len(text)))
     while digit := DIGIT.search(text, at):
         start = digit.start()
         while start > at and not text[start - 1].isspace():
@@ -107,11 +136,14 @@ def instances(text: str, spans: list[tuple[int, int, int, str]]) -> list[tuple]:
         at = space.start() if space else len(text)
         while n < len(taken) and taken[n][1] <= start:
             n += 1
+        while k < len(runs) and runs[k][1] <= start:
+            k += 1
         word = text[start:at]
         left = len(word) - len(word.lstrip("\"'([{<.,;:!?=*#&%$"))
         right = len(word.rstrip("\"')]}>.,;:!?=*#&%$"))
-        if right - left >= 5 and not (n < len(taken) and taken[n][0] < at):
-            found.append((start + left, start + right, word[left:right], None, *_context(text, start, at)))
+        in_run = k < len(runs) and runs[k][0] < at
+        if (right - left >= SHORT or not in_run) and not (n < len(taken) and taken[n][0] < at):
+            found.append(_instance(text, start + left, start + right, start, at))
     return found
 
 
@@ -136,7 +168,7 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     return rows.mapInArrow(run, schema)
 
 
-def learn(found: DataFrame, rounds: int = ROUNDS, least_seeds: int = LEAST_SEEDS, least_confidence: float = LEAST_CONFIDENCE) -> DataFrame:
+def learn(found: DataFrame, least_seeds: int = LEAST_SEEDS, least_confidence: float = LEAST_CONFIDENCE) -> DataFrame:
     """Values that no format describes but trusted contexts surround: `value` and `kind`.
 
     found has one row per instance, as `scan` gives them. Known values stay known; a value that
@@ -147,7 +179,7 @@ def learn(found: DataFrame, rounds: int = ROUNDS, least_seeds: int = LEAST_SEEDS
     edges = stored(edges, "contexts")
     seeds = edges.where("kind is not null").groupBy("value").agg(F.min("kind").alias("known"))
     known = seeds
-    for turn in range(rounds):
+    while True:
         marked = edges.select("value", "pattern").distinct().join(known, "value", "left")
         counts = marked.groupBy("pattern", "known").agg(F.count("*").alias("n"))
         kinds = F.filter(F.collect_list(F.struct("n", "known")), lambda x: x["known"].isNotNull())
@@ -157,8 +189,7 @@ def learn(found: DataFrame, rounds: int = ROUNDS, least_seeds: int = LEAST_SEEDS
         new = marked.where("known is null").select("value", "pattern").join(trusted, "pattern")
         new = new.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best")).select("value", F.col("best.kind").alias("known"))
         new = stored(new, "discovered")
-        if new.isEmpty() or turn == rounds - 1:
-            known = known.unionByName(new)
+        if new.isEmpty():
             break
         known = stored(known.unionByName(new), "known-values")
     return known.join(seeds.select("value"), "value", "left_anti").select("value", F.col("known").alias("kind"))

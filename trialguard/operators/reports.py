@@ -415,8 +415,8 @@ def hot_destinations(shipments: DataFrame, min_share: float = 0.045) -> DataFram
     """
     rows = shipments.where(F.col("destination_site").isNotNull())
     per_site = rows.groupBy("destination_site").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    return per_site.withColumn("total", total).where(F.col("n") >= F.col("total") * min_share).select(
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    return per_site.where(F.col("n") >= total * min_share).select(
         "destination_site", F.col("n").cast("double").alias("approx_rows")
     )
 

@@ -74,3 +74,11 @@ def test_packing_holds_every_token_once(spark):
         assert ids == [*known.encode(text or "", add_special_tokens=False).ids, 0]
     total = sum(p.length for p in pieces)
     assert len({p.sequence_id for p in pieces}) <= total // 2048 + 2 * spark.sparkContext.defaultParallelism
+
+
+def test_short_documents_fill_the_gaps_of_long_ones_stored_elsewhere(spark):
+    count = lambda n: [(k, "a " * n) for k in range(40)]
+    rows = [(f"long{k}", t) for k, t in count(700)] + [(f"short{k}", t) for k, t in count(300)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 8), "doc_id string, text string")
+    capacities = Capacities(tokens=max(r.length for r in pack(docs.where("doc_id = 'long0'"), Capacities(tokens=1 << 16)).collect()) * 3 // 2)
+    assert pack(docs, capacities).select("sequence_id").distinct().count() <= 42

@@ -6,8 +6,9 @@ piece in every capacity, it goes to the one whose remaining capacities, weighted
 the whole, have the smallest norm after placing it; a tie goes to the one opened first. Where none
 has room, a new sequence is opened.
 
-Each Spark task packs the documents that it has read, in rounds of a fixed number of tokens, so
-memory is bounded and nothing is shuffled. A round leaves at most a few sequences part-filled
+Documents are dealt over Spark's tasks by hash, so that short ones fill the gaps of long ones however
+they are stored. Each task packs its documents in rounds of a fixed number of tokens, so memory is
+bounded. With the default capacities only tokens ever bind; the others are for callers that set them. A round leaves at most a few sequences part-filled
 among thousands.
 
 Null and empty texts consist of the end token alone. Repeated rows are packed as often as they
@@ -82,6 +83,8 @@ def pack(docs: DataFrame, capacities: Capacities = Capacities(), end_id: int = 0
     document), `length`, `ids` (binary: little-endian unsigned 32-bit), `sequence_id` and `offset`.
     """
     rows = docs.select(F.col(id_column), F.col(text_column).cast("string").alias("_text"))
+    spread = F.xxhash64(id_column), F.xxhash64("_text")  # so that every task packs documents of all lengths
+    rows = rows.repartition(*spread).sortWithinPartitions(*spread)
     tokenizer = tokenizer_on_executors(docs, vocabulary_path)
     kind = rows.schema[0].dataType.simpleString()
     end = np.array([end_id], "<u4").tobytes()

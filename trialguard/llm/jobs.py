@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialguard.llm import bpe, near_duplicates, packing, page_text, personal_data, quality_model, quality_rules, repeated_text, token_counts, top_k
+from trialguard.llm import bpe, language, near_duplicates, packing, page_text, personal_data, quality_model, quality_rules, repeated_text, token_counts, top_k, whitening
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,13 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents that share most of their word pairs."""
     return near_duplicates.document_groups(_table(spark, tables_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Project every embedding on the first four principal components, each scaled to variance 1."""
+    return whitening.whitened_components(_table(spark, tables_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tell the language of every document."""
+    return language.document_languages(_table(spark, tables_dir, "documents"))

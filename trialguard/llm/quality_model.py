@@ -6,8 +6,9 @@ two places before. A small network encodes every passage; gated attention, learn
 labels alone, weighs them; and the weighted passage representation gives the document's score. So
 a document is judged by its telling passages, wherever in it they lie.
 
-The network is fitted on the driver, on a bounded sample of labelled documents. Every document is
-scored whole, where it is read, without a shuffle.
+The network is fitted on the driver, on a bounded sample of labelled documents. The features of all
+their passages are found where the texts are read, so no text itself reaches the driver. Every document
+is scored whole, where it is read, without a shuffle.
 
 Null and empty texts are one passage without bytes. Repeated rows score alike. Without labels of
 both kinds there is nothing to learn: every score is then the share of good labels, or 1 if there
@@ -51,6 +52,12 @@ def passage_features(text: str) -> np.ndarray:
     return found
 
 
+def all_features(text: str | None) -> np.ndarray:
+    """The features of all passages of a whole text, found part by part."""
+    text, step = text or "", PASSAGE * AT_ONCE
+    return np.concatenate([passage_features(text[i : i + step]) for i in range(0, max(len(text), 1), step)])
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -93,10 +100,14 @@ class ConstantModel:
 
 
 def fit(texts: list[str], good: np.ndarray, width: int = 16, steps: int = 300, rate: float = 0.02, seed: int = 0) -> AttentionModel | ConstantModel:
-    """Learn the network from whole documents' labels by Adam on the mean log-loss."""
+    """Learn the network from whole texts and their labels."""
+    return fit_passages([all_features(t) for t in texts], good, width, steps, rate, seed)
+
+
+def fit_passages(bags: list[np.ndarray], good: np.ndarray, width: int = 16, steps: int = 300, rate: float = 0.02, seed: int = 0) -> AttentionModel | ConstantModel:
+    """Learn the network from documents' passages and labels by Adam on the mean log-loss."""
     if len(set(good.tolist())) < 2:
         return ConstantModel(float(good.mean()) if len(good) else 1.0)
-    bags = [passage_features(t[: PASSAGE * AT_ONCE]) for t in texts]
     starts = np.concatenate([[0], np.cumsum([len(b) for b in bags])[:-1]])
     bag = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
     features = np.concatenate(bags)
@@ -140,9 +151,19 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, label: str = "quality", sa
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("_good"))
     drawn = known.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(sample)
-    texts = docs.select("doc_id", F.substring(F.col("text").cast("string"), 1, PASSAGE * AT_ONCE).alias("text")).join(F.broadcast(drawn), "doc_id")
-    rows = texts.dropDuplicates(["doc_id"]).select("doc_id", "text", "_good").toArrow().sort_by("doc_id").to_pydict()
-    return fit([t or "" for t in rows["text"]], np.array(rows["_good"], np.float64), seed=seed)
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(drawn), "doc_id").select("doc_id", "_good", "text")
+
+    def with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for n in range(batch.num_rows):
+                found = pa.array([all_features(batch.column(2)[n].as_py()).tobytes()], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(n, 1), batch.column(1).slice(n, 1), found], ["doc_id", "_good", "features"])
+
+    kind = texts.schema[0].dataType.simpleString()
+    found = texts.mapInArrow(with_features, f"doc_id {kind}, _good int, features binary").groupBy("doc_id").agg(F.max("_good").alias("good"), F.min("features").alias("features"))
+    rows = found.toArrow().sort_by("doc_id").to_pydict()
+    bags = [np.frombuffer(f, np.float32).reshape(-1, FEATURES) for f in rows["features"]]
+    return fit_passages(bags, np.array(rows["good"], np.float64), seed=seed)
 
 
 def score_documents(docs: DataFrame, model: AttentionModel | ConstantModel, text_column: str = "text", result: str = "score") -> DataFrame:

@@ -17,7 +17,6 @@ ones too; every input column can be carried along.
 from __future__ import annotations
 
 import re
-import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -28,6 +27,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.normalizers import NFC
 
 from trialguard.llm.vocabulary import WORD_END, WORD_VOCABULARY, parse, token_bytes, vocabulary_text
 
@@ -40,6 +40,8 @@ UNICODE_SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 KEPT_CHUNKS = 250_000
 #: Bytes of ids and decoded text in an Arrow batch, about.
 BATCH_BYTES = 8 << 20
+#: The library's own composition of letters, which orders a few rare marks in another way than Python's.
+NORMALISED = NFC().normalize_str
 #: A word's end is written as a space, which no piece holds.
 END = " "
 
@@ -152,7 +154,7 @@ class ChunkIds(dict):
         if chunk.isascii():
             text = chunk.lower()
         else:
-            text = unicodedata.normalize("NFC", chunk)
+            text = NORMALISED(chunk)
             text = "".join(map(str.lower, text)) if "Σ" in text else text.lower()
         pieces = [text] if text.isascii() and text.isalpha() else PIECES.findall(text) or [""]
         encode = self._encoder.encode_piece

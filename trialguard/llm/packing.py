@@ -27,9 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialguard.llm.bpe import BATCH_BYTES, tokenizer_on_executors
+from trialguard.llm.memory import released_after
 
 #: Tokens that a task holds and packs at a time.
-ROUND_TOKENS = 1 << 24
+ROUND_TOKENS = 1 << 23
 #: Sequences that one task may number.
 TASK_SEQUENCES = 1 << 36
 
@@ -116,7 +117,7 @@ def pack(docs: DataFrame, capacities: Capacities = Capacities(), end_id: int = 0
         if pieces:
             yield from placed(pieces, first, batch.schema.types[0])
 
-    return rows.mapInArrow(run, f"`{id_column}` {kind}, piece int, start long, length long, ids binary, sequence_id long, offset long")
+    return rows.mapInArrow(released_after(run), f"`{id_column}` {kind}, piece int, start long, length long, ids binary, sequence_id long, offset long")
 
 
 def packed_pieces(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:

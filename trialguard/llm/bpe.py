@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.normalizers import NFC
 
+from trialguard.llm.memory import released_after
 from trialguard.llm.vocabulary import WORD_END, WORD_VOCABULARY, parse, token_bytes, vocabulary_text
 
 #: Pieces of a normalised text, as the vocabulary's file gives them; white space is dropped.
@@ -209,6 +210,10 @@ class WordTokenizer:
             return b"".join(self._special.get(part) or self._words(part) for part in self._specials.split(text))
         return self._words(text)
 
+    def forget(self) -> None:
+        """Drop the ids of the chunks met so far, to free their memory between tasks."""
+        self._chunks.clear()
+
     def _words(self, text: str) -> bytes:
         chunks = [c for c in UNICODE_SPACES.split(text) if c] if any(c in text for c in CONTROLS) else text.split()
         return b"".join(map(self._chunks.__getitem__, chunks))
@@ -247,8 +252,9 @@ def encode_and_decode(docs: DataFrame, id_column: str = "doc_id", text_column: s
                     columns = [batch.column(0).slice(first, n - first), pa.array(ids, pa.binary()), pa.array(decoded, pa.binary()).cast(pa.string())]
                     yield pa.RecordBatch.from_arrays(columns, [id_column, "ids", "decoded"])
                     first, ids, decoded, size = n, [], [], 0
+        own.forget()
 
-    return rows.mapInArrow(run, f"`{id_column}` {kind}, ids binary, decoded string")
+    return rows.mapInArrow(released_after(run), f"`{id_column}` {kind}, ids binary, decoded string")
 
 
 def token_digests(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialguard.llm.components import connected_components
+from trialguard.llm.memory import released_after
 from trialguard.llm.signatures import chunk_keys, digest, low_bits, shingles, signature
 from trialguard.llm.stored import stored
 
@@ -63,7 +64,7 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
             columns = [batch.column(0), pa.array([digest(s) for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int64()), pa.array(low_bits(symbols)), listed]
             yield pa.RecordBatch.from_arrays(columns, ["id", "set", "n", "bits", "keys"])
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, set binary, n long, bits long, keys array<long>")
+    return docs.mapInArrow(released_after(run), f"id {docs.schema['id'].dataType.simpleString()}, set binary, n long, bits long, keys array<long>")
 
 
 def _few(rows: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
             packed = pa.array([s.astype("<u8").tobytes() for s in sets], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["node", "shingles"]).filter(pa.array(right))
 
-    return rows.mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"])
+    return rows.mapInArrow(released_after(run), "node long, shingles binary").dropDuplicates(["node"])
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:

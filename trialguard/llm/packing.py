@@ -116,6 +116,7 @@ def pack(docs: DataFrame, capacities: Capacities = Capacities(), end_id: int = 0
                     first, pieces, held = first + len(pieces), [], 0
         if pieces:
             yield from placed(pieces, first, batch.schema.types[0])
+        own.forget()
 
     return rows.mapInArrow(released_after(run), f"`{id_column}` {kind}, piece int, start long, length long, ids binary, sequence_id long, offset long")
 

@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialguard.llm.memory import release
+
 #: Characters in a passage.
 PASSAGE = 512
 FEATURES = 131
@@ -174,6 +176,7 @@ def score_documents(docs: DataFrame, model: AttentionModel | ConstantModel, text
     def scored(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for some in texts:
             yield pa.array([sent.value.score(t.as_py()) for t in some], pa.float64())
+        release()
 
     return docs.withColumn(result, scored(F.col(text_column).cast("string")))
 

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialguard.llm.anchors import PLACE_BITS, RUN, WINDOW, window_runs
+from trialguard.llm.memory import released_after
 from trialguard.llm.stored import stored, text_key
 from trialguard.llm.suffix_sort import equal_windows
 
@@ -119,7 +120,7 @@ def _compared(texts: DataFrame, contents: DataFrame) -> DataFrame:
     pieces = stored(pieces, "compared-runs")
     different = pieces.groupBy("key", "piece").agg(F.min("text").alias("text"), F.min("windows").alias("windows"), F.min("lead").alias("lead"), F.sum("n").alias("n"))
     dealt = different.select("key", "piece", "text", "windows", "lead", "n").repartition("key").sortWithinPartitions("key")
-    hits = dealt.mapInArrow(_sort, "key long, piece long, a int, b int")
+    hits = dealt.mapInArrow(released_after(_sort), "key long, piece long, a int, b int")
     back = pieces.select("core", "full", "skipped", "key", "piece").join(hits, ["key", "piece"])
     return back.select("core", "full", (F.col("a") + F.col("skipped")).alias("a"), (F.col("b") + F.col("skipped")).alias("b"))
 
@@ -129,7 +130,7 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
 
     texts has h1, h2 and letters (binary).
     """
-    runs = texts.where(F.length("letters") >= WINDOW).select("h1", "h2", "letters").mapInArrow(_scan, RUNS)
+    runs = texts.where(F.length("letters") >= WINDOW).select("h1", "h2", "letters").mapInArrow(released_after(_scan), RUNS)
     cores = stored(runs.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "repeated-cores")
     shared = runs.join(F.broadcast(cores) if cores.count() <= BROADCAST_KEYS else cores, "core")
     shared = stored(shared.groupBy("h1", "h2", "start", "windows", "lead", "core", "full").agg(F.count("*").alias("n")), "shared-runs")

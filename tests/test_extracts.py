@@ -104,3 +104,16 @@ def test_impossible_times_and_text_after_an_array_are_null(spark):
     assert [r[0] for r in texts.select(extracts.parse_range(F.col("t"))).collect()] == [None, None, [2.0, 8.0]]
     logs = spark.createDataFrame([('[{"timestamp": "2026-01-01T10:00:00Z", "temp_c": 1.0}] x',), ("[]",)], "t string")
     assert [r[0] for r in logs.select(extracts.parse_log(F.col("t"))).collect()] == [None, []]
+
+
+def test_brackets_and_extra_keys_inside_a_log_keep_it(spark):
+    first = '{"timestamp": "2026-01-01T10:00:00Z", "temp_c": 1.5%s}'
+    right = ["[" + first % ', "tags": [1, [2]]' + "]", "[" + first % ', "note": "a ] b [ c }"' + ", " + first % "" + "]", '[{"temp_c": NaN}, {}]']
+    wrong = ["[" + first % "", "[" + first % "" + "]]", first % "", "[" + first % "" + "], [" + first % "" + "]", "[" + first % "" + '] "x"', "5", "null", "[[1]]", "[", "]"]
+    logs = spark.createDataFrame(list(enumerate(right + wrong)), "n int, t string").select("n", extracts.parse_log(F.col("t")).alias("log"))
+    found = {r.n: r.log for r in logs.collect()}
+    assert [len(found[n]) for n in range(3)] == [1, 2, 2] and found[0][0].temp_c == 1.5 and math.isnan(found[2][0].temp_c)
+    assert [found[n] for n in range(3, 3 + len(wrong))] == [None] * len(wrong)
+    ranges = ["[2.0, 8]", "[]", "[null, 8.0]", '["x", 8.0]', "[2.0, 8.0", "{}", "8.0", "[[2.0, 8.0]]", "[2.0], [8.0]"]
+    read = spark.createDataFrame(list(enumerate(ranges)), "n int, t string").select("n", extracts.parse_range(F.col("t")).alias("r"))
+    assert [r.r for r in sorted(read.collect())] == [[2.0, 8.0], []] + [None] * 7

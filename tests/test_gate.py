@@ -1,6 +1,8 @@
 """The gate's row attribution and the write-audit-publish laws, on small rows built here."""
 
 import datetime as dt
+import os
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
@@ -168,3 +170,18 @@ def test_stop_while_creating_a_table_is_mended(spark):
     batches(spark).limit(0).write.parquet(run.warehouse.path("shipments"))  # without the schema file, which comes last
     gate_table(run, batches(spark))
     assert run.warehouse.read("shipments").count() == 3
+
+
+def test_tables_hold_landed_rows_only(spark):
+    run = _run(spark, "files")
+    gate_table(run, batches(spark))
+    stored = lambda table: spark.read.parquet(run.warehouse.path(table))  # past the warehouse's own reader
+    assert stored("shipments").count() == 3 and stored("shipments").where("shipment_id is null").count() == 0
+    assert stored("shipments_quarantine").count() == 6
+    folders = lambda table: sorted(f for f in os.listdir(urlparse(run.warehouse.path(table)).path) if "=" in f)
+    assert folders("shipments") == ["batch_id=shipments-20260301", "batch_id=shipments-20260302"]
+    assert folders("shipments_quarantine") == ["batch_id=shipments-20260302", "batch_id=shipments-20260303"]
+    # a batch that turns out invalid as a whole loses its published rows, and no others
+    bad = batches(spark).where("batch_id = 'shipments-20260301'").withColumn("carrier", F.lit("unknown"))
+    gate_table(run, bad, resume=False)
+    assert [r.shipment_id for r in stored("shipments").collect()] == ["SHP-3"] and stored("shipments_quarantine").count() == 8

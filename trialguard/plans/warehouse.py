@@ -17,6 +17,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ from pyspark.sql import types as T
 
 BATCH = "batch_id"
 _SCHEMA_FILE = "_table_schema.json"
-# Marks the one row that stands in the partition of a batch without rows.
-_NO_ROWS = "_no_rows"
+# The partition folder's value for a null or empty batch id.
+_UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -116,8 +117,8 @@ class Warehouse:
         """Replace the partitions present in ``df`` and those of ``batch_ids``; all others stay
         untouched.
 
-        A listed batch without rows in ``df`` loses the rows it had: its partition is replaced
-        too, by a marked row that ``read`` leaves out.
+        A listed batch without rows in ``df`` loses the rows it had: what its partition held
+        before is overwritten with no rows. Nothing is written for one that had none.
 
         The rows are rebalanced on the partition column first: Adaptive Query Execution
         gathers each batch into few files and splits a batch too large for one task, so
@@ -125,9 +126,7 @@ class Warehouse:
         straggler task.
         """
         self.ensure(table, df.schema, partition_column)
-        if batch_ids:
-            marks = self.spark.createDataFrame([(b, True) for b in batch_ids], f"{partition_column} string, {_NO_ROWS} boolean")
-            df = df.withColumn(_NO_ROWS, F.lit(None).cast("boolean")).unionByName(marks, allowMissingColumns=True)
+        before = self._partition_files(table, partition_column, batch_ids)
         (
             df.hint("rebalance", partition_column)
             .write.mode("overwrite")
@@ -135,6 +134,27 @@ class Warehouse:
             .partitionBy(partition_column)
             .parquet(self.path(table))
         )
+        if before:
+            after = self._partition_files(table, partition_column, batch_ids)
+            columns = T.StructType([f for f in df.schema.fields if f.name != partition_column])
+            nothing = self.spark.createDataFrame([], columns).coalesce(1)
+            for folder, files in before.items():
+                if after.get(folder) == files:  # the batch has no new rows
+                    nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{folder}")
+
+    def _partition_files(self, table: str, partition_column: str, batch_ids: Sequence[str]) -> dict[str, set[str]]:
+        """The file names in each existing partition folder of the listed batches."""
+        if not batch_ids:
+            return {}
+        wanted = {b or _UNNAMED for b in batch_ids}
+        jpath, fs = self._jvm_fs(self.path(table))
+        found = {}
+        for folder in (status.getPath() for status in fs.listStatus(jpath) if status.isDirectory()):
+            name = folder.getName()
+            column, _, value = name.partition("=")
+            if column == partition_column and unquote(value) in wanted:
+                found[name] = {status.getPath().getName() for status in fs.listStatus(folder)}
+        return found
 
     def read(self, table: str, batch_ids: list[str] | None = None) -> DataFrame:
         """The table with its declared column order; ``batch_ids`` prunes partitions.
@@ -143,10 +163,9 @@ class Warehouse:
         """
         schema = self.schema(table)
         df = (
-            self.spark.read.schema(T.StructType([*schema.fields, T.StructField(_NO_ROWS, T.BooleanType())]))
+            self.spark.read.schema(schema)
             .option("basePath", self.path(table))
             .parquet(self.path(table))
-            .where(F.col(_NO_ROWS).isNull())
             .select(*(F.coalesce(BATCH, F.lit("")).alias(BATCH) if c == BATCH else c for c in schema.fieldNames()))
         )
         if batch_ids is not None:

@@ -122,18 +122,23 @@ def _text(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def _is_array(text: Column) -> Column:
-    """Whether JSON text is one array from its first character to its last."""
-    return text.rlike(r"\A\s*\[[^\[\]]*\]\s*\z")
+def _one_array(text: Column, kind: T.ArrayType) -> Column:
+    """JSON text that is one array of this kind from its first character to its last, else null.
+
+    The parser stops after the first complete value and ignores what follows. So the text is read as
+    the only element of a list that has another key behind it: text that is cut off, goes on after its
+    end or closes too many brackets spoils the list or the key.
+    """
+    within = T.StructType([T.StructField("list", T.ArrayType(kind)), T.StructField("end", T.IntegerType())])
+    read = F.from_json(F.concat(F.lit('{"list":['), text, F.lit('],"end":1}')), within, _JSON_OPTIONS)
+    return F.when((read["end"] == 1) & (F.size(read["list"]) == 1), read["list"][0])
 
 
 def parse_log(text: Column) -> Column:
     """JSON log text to ``array<struct<timestamp, temp_c>>``; anything that is not a JSON
     array of objects gives null."""
-    t = _text(text)
-    raw = F.from_json(t, _RAW_LOG, _JSON_OPTIONS)
-    typed = F.transform(
-        raw,
+    return F.transform(
+        _one_array(_text(text), _RAW_LOG),
         lambda r: F.when(
             r.isNotNull(),
             F.struct(
@@ -142,12 +147,13 @@ def parse_log(text: Column) -> Column:
             ),
         ),
     )
-    return F.when(_is_array(t), typed)
 
 
 def parse_range(text: Column) -> Column:
-    t = _text(text)
-    return F.when(_is_array(t), F.from_json(t, _RANGE, _JSON_OPTIONS))
+    """JSON range text to ``array<double>``; anything that is not a JSON array of numbers, an array
+    with a null included, gives null."""
+    found = _one_array(_text(text), _RANGE)
+    return F.when(~F.exists(found, lambda x: x.isNull()), found)
 
 
 def type_shipment_lines(lines: DataFrame, keep: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:

@@ -362,6 +362,18 @@ def gold_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.verdict_counts(wh)
 
 
+def gold_refresh_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gate the landing days in two goes, each followed by a refresh of only the gold rows whose
+    batches it published; return the refresh log."""
+    from trialguard.plans import refresh
+    from trialguard.plans.warehouse import Warehouse
+
+    wh = Warehouse.fresh(spark, "gold_refresh")
+    for table in ("shipments", "dosing_events", "sites"):
+        refresh.gate_and_refresh(wh, table, _landed(spark, tables_dir, table), DEFAULT_RULES, goes=2)
+    return refresh.refresh_log(wh)
+
+
 def daily_ingest_and_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gate all landing days of the three tables, publish, quarantine and refresh gold."""
     from trialguard.plans.daily import run_daily
@@ -382,9 +394,17 @@ def _published(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
 
 
 def _gold_rows(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Verdicts of the rows that the gate publishes.
+
+    The rule is applied to the landed rows, whose logs are then dropped, so that only narrow rows meet
+    the failing ids.
+    """
     from trialguard.plans import gold
 
-    return gold.RULES[table][1](_published(spark, tables_dir, table), DEFAULT_RULES)
+    landed, suite = _landed(spark, tables_dir, table), checks.suite_for(table)
+    judged = gold.RULES[table][1](landed, DEFAULT_RULES)
+    failing = gate.failing_ids(gate.with_row_mask(landed, suite), suite)
+    return gate.annotate(judged, suite, failing=failing).where("is_valid").select(*judged.columns)
 
 
 def carrier_breach_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ cost a handful of jobs.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -97,13 +98,19 @@ def audit(run: GateRun, batch_ids: Sequence[str]) -> None:
 
 
 def summarise(run: GateRun, batch_ids: Sequence[str]) -> DataFrame:
-    """Per-batch audit counts from staging's narrow columns and the written audit rows."""
+    """Per-batch audit counts from staging's narrow columns and the written audit rows.
+
+    `last_landed` is the batch's latest landing time and `publication` names this gating of it, so
+    that readers can tell whether a batch was published again.
+    """
     suite, wh = run.suite, run.warehouse
     ident = F.col(suite.id_column)
+    rows = wh.read(run.tables["staging"], batch_ids)
+    last_landed = F.max("landed_at") if "landed_at" in rows.columns else F.lit(None).cast("timestamp")
     staged = (
-        wh.read(run.tables["staging"], batch_ids)
-        .groupBy(BATCH)
+        rows.groupBy(BATCH)
         .agg(
+            last_landed.alias("last_landed"),
             F.count(F.lit(1)).alias("total_rows"),
             F.count_if(ident.isNull()).alias("null_id_rows"),
             F.bit_or(gate.MASK).alias("row_mask"),
@@ -135,6 +142,8 @@ def summarise(run: GateRun, batch_ids: Sequence[str]) -> DataFrame:
         published.alias("published_count"),
         invalid.alias("quarantined_count"),
         ((invalid == 0) & (published > 0)).alias("fast_forwarded"),
+        "last_landed",
+        F.lit(uuid.uuid4().hex).alias("publication"),
     )
 
 

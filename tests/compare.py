@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("shipments", "sites", "dosing_events", "landing_shipments", "ground_truth")
+TABLES = ("shipments", "sites", "dosing_events", "landing_shipments", "ground_truth", "site_snapshots", "assessed_shipments")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -16,7 +16,22 @@ def _ids(wh, table="shipments"):
     return sorted((r["shipment_id"], r["batch_id"]) for r in wh.read(table).collect())
 
 
-def test_late_rows_reopen_their_batch_and_alerts_survive_a_stop(spark):
+def test_nothing_published_is_withdrawn_in_any_order(spark):
+    batch, other = "shipments-20260301", "shipments-20260302"
+    rows = [ship("SHP-1", batch), ship("SHP-2", batch), ship("SHP-1", batch, minute=6), ship("SHP-3", batch), ship("SHP-4", other)]
+    announced = spark.createDataFrame([(batch, 4), (other, 1), ("shipments-20260303", 2)], "batch_id string, rows long")
+    for order in ([0, 4, 1, 2, 3], [3, 2, 4, 1, 0], [2, 1, 0, 3, 4]):
+        wh, seen, alerted = Warehouse.fresh(spark, "order"), set(), []
+        stream = GateStream(spark, wh, shipments_suite(), "shipments", SHIPMENTS, announced, lambda _, ids: alerted.extend(ids))
+        for epoch, n in enumerate(order):
+            stream.process(spark.createDataFrame([rows[n]], SHIPMENTS), epoch)
+            now = set(_ids(wh)) if wh.exists("shipments") else set()
+            assert seen <= now
+            seen = now
+        assert seen == {("SHP-2", batch), ("SHP-3", batch), ("SHP-4", other)} and sorted(alerted) == [batch, other]
+
+
+def test_open_batches_wait_and_alerts_survive_a_stop(spark):
     wh, alerted, stops = Warehouse.fresh(spark, "late"), [], [True]
 
     def alert(warehouse, batch_ids):
@@ -25,20 +40,21 @@ def test_late_rows_reopen_their_batch_and_alerts_survive_a_stop(spark):
         alerted.append(batch_ids)
 
     stream = GateStream(spark, wh, shipments_suite(), "shipments", SHIPMENTS, on_published=alert)
-    rows = [ship("SHP-1", "shipments-20260301"), ship("SHP-2", "shipments-20260310")]
-    first = spark.createDataFrame(rows, SHIPMENTS)
-    with pytest.raises(RuntimeError):
-        stream.process(first, 0)
-    stream.process(first, 0)
-    assert alerted == [["shipments-20260301"]]
-    # the first batch is closed by now; the repeated id makes its earlier row invalid
+    stream.process(spark.createDataFrame([ship("SHP-1", "shipments-20260301"), ship("SHP-2", "shipments-20260310")], SHIPMENTS), 0)
     late = [ship("SHP-3", "shipments-20260301", minute=5), ship("SHP-1", "shipments-20260301", minute=6)]
     stream.process(spark.createDataFrame(late, SHIPMENTS), 1)
-    assert _ids(wh) == [("SHP-3", "shipments-20260301")]
+    assert not wh.exists("shipments")  # no count was announced, so more rows may come
+    with pytest.raises(RuntimeError):
+        stream.flush()
     stream.flush()
-    assert _ids(wh) == [("SHP-2", "shipments-20260310"), ("SHP-3", "shipments-20260301")]
+    published = [("SHP-2", "shipments-20260310"), ("SHP-3", "shipments-20260301")]
+    assert _ids(wh) == published and alerted == [["shipments-20260301", "shipments-20260310"]]
     assert _ids(wh, "shipments_quarantine") == [("SHP-1", "shipments-20260301")] * 2
-    assert alerted == [["shipments-20260301"]] * 2 + [["shipments-20260310"]]
+    # rows after the end are kept apart and change nothing
+    stream.process(spark.createDataFrame([ship("SHP-3", "shipments-20260301", minute=9)], SHIPMENTS), 2)
+    stream.flush()
+    assert _ids(wh) == published and len(alerted) == 1
+    assert [(r.shipment_id, r.batch_id) for r in stream.late_rows().collect()] == [("SHP-3", "shipments-20260301")]
 
 
 def test_rows_without_batch_id_are_gated(spark):

@@ -272,6 +272,15 @@ def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.warehouse.read(run.tables["quarantine"])
 
 
+def quarantine_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gate every shipments batch, then publish the quarantined rows that pass once repeated rows
+    and carrier spelling are repaired; return those."""
+    from trialguard.plans.release import release_repaired
+
+    run, _ = _gate(spark, tables_dir, "shipments", "quarantine_release")
+    return release_repaired(run, DEFAULT_RULES.carriers)
+
+
 def _published_where(spark: SparkSession, tables_dir: str, name: str, kind) -> DataFrame:
     run, gate_log = _gate(spark, tables_dir, "shipments", name)
     chosen = gate_log.where(kind(F.col("published_count"), F.col("quarantined_count")))
@@ -566,6 +575,23 @@ def site_risk_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def breach_exposed_doses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Doses given from a site's latest delivery when that had broken the cold chain."""
+    from trialguard.operators import exposure, history
+
+    deliveries = history.latest_per_key(_gold_rows(spark, tables_dir, "shipments"), "shipment_id")
+    doses = history.latest_per_key(_published(spark, tables_dir, "dosing_events"), "event_id")
+    return exposure.breach_exposed_doses(deliveries, doses)
+
+
+def site_enrollment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's enrollment count across successive extracts of the site master."""
+    from trialguard.operators import history
+
+    snapshots, suite = _landed(spark, tables_dir, "site_snapshots"), checks.suite_for("sites")
+    return history.enrollment_history(gate.annotate(snapshots, suite).where("is_valid").select(*snapshots.columns))
+
+
 def referential_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published shipments and doses pointing to unknown sites or to foreign trials."""
     from trialguard.operators import reports
@@ -840,3 +866,13 @@ def breach_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     train, test = risk_model.holdout(rows)
     return risk_model.score(risk_model.train(train), test)
+
+
+def breach_risk_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted and found breach rates of inspected shipments that left from October 2025 on, by a
+    model trained on earlier ones."""
+    import datetime as dt
+
+    from trialguard.operators import risk_model
+
+    return risk_model.held_out_rates(_landed(spark, tables_dir, "assessed_shipments"), dt.datetime(2025, 10, 1))

@@ -3,10 +3,11 @@ record and the current state per key."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialguard.functions.rows import row_fingerprint
+from trialguard.functions.time import utc_date
 
 
 def batch_order(df: DataFrame, batch_column: str = "batch_id") -> DataFrame:
@@ -74,3 +75,21 @@ def latest_per_key(df: DataFrame, id_column: str) -> DataFrame:
         .agg(F.max_by(F.struct(*cols), F.struct("landed_at", "batch_id")).alias("_row"))
     )
     return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+
+
+def enrollment_history(snapshots: DataFrame) -> DataFrame:
+    """How each site's enrollment count moved from one extract of the site master to the next.
+
+    `snapshots` holds at most one row per site and extract; rows without a count are skipped, so the next
+    count is compared with the last known one. Added counts are negative after a correction downwards and
+    sum to a site's last count minus its first. The pace is null for extracts of the same day.
+    """
+    per_site = Window.partitionBy("site_id").orderBy("landed_at", "batch_id")
+    before = lambda name: F.lag(name).over(per_site)
+    counted = snapshots.where("site_id is not null and enrollment_actual is not null").select(
+        "site_id", "batch_id", "landed_at", "enrollment_actual",
+        (F.col("enrollment_actual").cast("long") - before("enrollment_actual")).alias("added"),
+        F.date_diff(utc_date(F.col("landed_at")), utc_date(before("landed_at"))).alias("days"),
+    )
+    paced = counted.withColumn("pace_per_day", F.when(F.col("days") != 0, F.col("added") / F.col("days")))
+    return paced.withColumn("pace_change", F.col("pace_per_day") - before("pace_per_day"))

@@ -10,6 +10,8 @@ bucket; lanes (depot to site) are many, so they are hashed into a fixed number o
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -18,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialguard.functions.keys import normalise_key
 from trialguard.functions.rows import FINGERPRINT, drop_repeats
 from trialguard.functions.time import hours_between
 from trialguard.operators.reports import profile_text
@@ -64,18 +67,17 @@ def holdout(df: DataFrame, share: float = 0.25, seed: int = 7) -> tuple[DataFram
     return df.where(~test), df.where(test)
 
 
-def pipeline() -> Pipeline:
-    carrier = StringIndexer(inputCol="carrier", outputCol="carrier_ix", handleInvalid="keep")
-    profile = StringIndexer(inputCol="profile", outputCol="profile_ix", handleInvalid="keep")
-    onehot = OneHotEncoder(
-        inputCols=["carrier_ix", "profile_ix"], outputCols=["carrier_vec", "profile_vec"], handleInvalid="keep"
-    )
+def pipeline(categories: tuple[str, ...] = ("carrier", "profile"), penalty: float = 0.01) -> Pipeline:
+    """Logistic regression on one-hot `categories`, the hashed lane and the transit hours."""
+    indexed, encoded = [f"{c}_ix" for c in categories], [f"{c}_vec" for c in categories]
+    index = StringIndexer(inputCols=list(categories), outputCols=indexed, handleInvalid="keep")
+    onehot = OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep")
     lane = FeatureHasher(inputCols=["lane"], outputCol="lane_vec", numFeatures=LANE_BUCKETS)
     assemble = VectorAssembler(
-        inputCols=["carrier_vec", "profile_vec", "lane_vec", "transit_hours"], outputCol="features"
+        inputCols=[*encoded, "lane_vec", "transit_hours"], outputCol="features"
     )
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[carrier, profile, onehot, lane, assemble, model])
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=penalty)
+    return Pipeline(stages=[index, onehot, lane, assemble, model])
 
 
 def train(labelled_rows: DataFrame) -> PipelineModel:
@@ -105,3 +107,53 @@ def held_out_auc(scored: DataFrame) -> float:
         rawPredictionCol="breach_probability", labelCol="label", metricName="areaUnderROC"
     )
     return evaluator.evaluate(scored.withColumn("label", F.col("label").cast("double")))
+
+
+# -- checking a model against inspections -----------------------------------------------------
+
+#: What breach rates are compared by.
+COMPARED = ("carrier", "lane", "profile", "transit_band")
+
+
+def inspected(assessed: DataFrame) -> DataFrame:
+    """Inspected shipments: the values that rates are compared by, null where a part is missing, the
+    ship time and the finding as `label`."""
+    hours = hours_between(F.col("ship_timestamp"), F.col("expected_arrival"))
+    band = F.when(hours < 48, "<48").when(hours < 72, "48-72").when(hours < 96, "72-96").when(hours.isNotNull(), ">=96")
+    return assessed.where("breached is not null and ship_timestamp is not null").select(
+        "shipment_id", "ship_timestamp", "carrier",
+        F.concat("origin_site", F.lit(">"), "destination_site").alias("lane"),
+        profile_text(F.col("required_temp_range")).alias("profile"),
+        band.alias("transit_band"),
+        hours.alias("transit_hours"),
+        F.col("breached").cast("double").alias("label"),
+    )
+
+
+def _model_inputs(rows: DataFrame) -> DataFrame:
+    """The rows with what the model learns from: missing values stand for themselves, and carriers
+    that differ in case or outer spaces only are one."""
+    filled = {c: F.coalesce(F.col(c), F.lit("missing")) for c in COMPARED[1:]}
+    carrier = F.coalesce(normalise_key(F.col("carrier")), F.lit("missing"))
+    stored = F.struct(*COMPARED).alias("stored")
+    return rows.select("label", stored, carrier.alias("carrier"), *(c.alias(n) for n, c in filled.items()), F.coalesce("transit_hours", F.lit(72.0)).alias("transit_hours"))
+
+
+def held_out_rates(assessed: DataFrame, trained_before: dt.datetime) -> DataFrame:
+    """Predicted and found breach rates of later shipments, by carrier, lane, profile and transit time.
+
+    The model learns from inspected shipments that left before `trained_before` (UTC) and predicts all
+    others. One row per feature and value; the rows of each feature cover all predicted shipments.
+    """
+    rows = inspected(assessed)
+    earlier = F.unix_micros("ship_timestamp") < int(trained_before.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    model = pipeline(("carrier", "profile", "transit_band"), penalty=0.001).fit(_model_inputs(rows.where(earlier)))
+    scored = model.transform(_model_inputs(rows.where(~earlier)))
+    values = F.explode(F.array(*(F.struct(F.lit(c).alias("feature"), F.col(f"stored.{c}").alias("value")) for c in COMPARED)))
+    listed = scored.select("label", vector_to_array("probability")[1].alias("chance"), values.alias("v"))
+    return listed.groupBy("v.feature", "v.value").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.sum("label").cast("long").alias("breaches"),
+        F.avg("label").alias("labelled_rate"),
+        F.avg("chance").alias("predicted_rate"),
+    )

@@ -75,10 +75,17 @@ GROUND_TRUTH = T.StructType(
     ]
 )
 
+ASSESSED_SHIPMENTS = T.StructType(
+    [f for f in SHIPMENT_FIELDS if f.name not in ("trial_id", "actual_arrival", "temperature_log")]
+    + [T.StructField("breached", T.BooleanType(), True)]
+)
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "shipments": SHIPMENTS,
     "sites": SITES,
     "dosing_events": DOSING_EVENTS,
     "landing_shipments": LANDING_SHIPMENTS,
     "ground_truth": GROUND_TRUTH,
+    "site_snapshots": SITES,
+    "assessed_shipments": ASSESSED_SHIPMENTS,
 }

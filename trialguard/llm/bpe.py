@@ -37,8 +37,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}
 #: str.split() also splits at these four control characters, which are no white space in Unicode.
 CONTROLS = ("\x1c", "\x1d", "\x1e", "\x1f")
 UNICODE_SPACES = re.compile(r"[^\S\x1c-\x1f]+")
-#: Chunks whose ids a Python worker keeps at most.
-KEPT_CHUNKS = 250_000
+#: Chunks whose ids a Python worker keeps at most during a task, about 200 bytes each.
+KEPT_CHUNKS = 600_000
 #: Bytes of ids and decoded text in an Arrow batch, about.
 BATCH_BYTES = 8 << 20
 #: The library's own composition of letters, which orders a few rare marks in another way than Python's.
@@ -152,19 +152,24 @@ class ChunkIds(dict):
         self._encoder = encoder
 
     def __missing__(self, chunk: str) -> bytes:
-        if chunk.isascii():
-            text = chunk.lower()
-        else:
-            text = NORMALISED(chunk)
-            text = "".join(map(str.lower, text)) if "Σ" in text else text.lower()
-        pieces = [text] if text.isascii() and text.isalpha() else PIECES.findall(text) or [""]
-        encode = self._encoder.encode_piece
-        ids = array("I", encode(text) if pieces[0] is text else [i for p in pieces for i in encode(p)]).tobytes()
-        if len(self) >= KEPT_CHUNKS:
-            self.clear()
+        # below this letter nothing combines, and letters and words are the same for all libraries
+        plain = chunk.isascii() or max(chunk) < "\u0250"
+        text = chunk if plain else NORMALISED(chunk)
+        text = "".join(map(str.lower, text)) if "Σ" in text else text.lower()
+        pieces = [text] if plain and text.isalpha() else PIECES.findall(text) or [""]
+        ids = self._of_piece(pieces[0]) if len(pieces) == 1 else b"".join(map(self._of_piece, pieces))
         self[chunk] = ids
         return ids
 
+    def _of_piece(self, piece: str) -> bytes:
+        """A piece is a chunk, too, so other chunks with it, such as a word before a comma, share its ids."""
+        ids = self.get(piece)
+        if ids is None:
+            if len(self) >= KEPT_CHUNKS:
+                self.clear()
+            ids = self[piece] = array("I", self._encoder.encode_piece(piece)).tobytes()
+        return ids
+
 
 class Decoder:
     """Text of ids, from one string of all tokens and the offset at which each begins.

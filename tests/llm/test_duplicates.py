@@ -5,9 +5,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from trialguard.llm.components import connected_components
 from trialguard.llm.near_duplicates import document_groups, keep_one
 from trialguard.llm.repeated_text import repeat_report, without_repeats
+from trialguard.llm.suffix_sort import equal_windows
 
 
 def repeats(texts):
@@ -87,3 +90,9 @@ def test_components_of_chains_and_rings(spark):
     for row in found:
         sides[row.component].add(row.node)
     assert sorted(map(sorted, sides.values())) == [list(range(51)), [100, 101, 102]]
+
+
+def test_windows_that_differ_at_once_are_no_repeats():
+    letters = np.frombuffer(bytes(range(250)) * 2, np.uint8)
+    assert not equal_windows(letters, np.array([0, 9]), np.array([0, 0])).any()
+    assert equal_windows(letters, np.array([3, 9, 253]), np.array([0, 0, 0])).tolist() == [True, False, True]

@@ -41,6 +41,8 @@ def _partition(group: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _groups_of_several(group: np.ndarray) -> np.ndarray:
     """Which rows share their group, of groups that lie together."""
+    if not len(group):
+        return np.zeros(0, bool)
     same = group[1:] == group[:-1]
     return np.concatenate([[False], same]) | np.concatenate([same, [False]])
 
@@ -70,6 +72,6 @@ def equal_windows(letters: np.ndarray, starts: np.ndarray, group: np.ndarray) ->
         rest = ~leads & ~equal
         index, at, group, shared = index[rest], at[rest], group[rest], shared[rest]
         order, group = _partition(group, shared, wide[at + shared])
-        keep = _groups_of_several(group) if len(group) else np.empty(0, bool)
+        keep = _groups_of_several(group)
         index, at, group = index[order][keep], at[order][keep], group[keep]
     return found

@@ -12,6 +12,16 @@ from trialguard.synth import generators
 from trialguard.sources import tables
 
 
+def test_long_logs_go_on_from_block_to_block(spark):
+    lengths = spark.createDataFrame([(n,) for n in (2, 127, 128, 129, 256, 257, 20_000)], "n long")
+    start, end = F.timestamp_micros(F.lit(0)), F.timestamp_micros(F.col("n") * 45 * 60_000_000)
+    log = generators.temperature_log(5, F.lit(1), start, end, F.lit(2.0), F.lit(8.0), F.lit(False))
+    logs = {r.n: [x["temp_c"] for x in r.log] for r in lengths.select("n", log.alias("log")).collect()}
+    for n, temps in logs.items():
+        assert len(temps) == n and temps == logs[20_000][:n]
+        assert all(2 <= x <= 8 and abs(x - p) <= 0.61 + 0.1 * abs(5 - p) + 1e-9 for p, x in zip([5.0, *temps], temps))
+
+
 def test_temperature_logs_keep_their_shape(spark):
     shipments = tables.shipments(spark, os.path.join(data_root(), "sf0.01"))
     logs = generators.synth_temperature_logs(shipments, breach_rate=0.08, seed=3)

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialguard.functions.keys import normalise_key, patient_site
-from trialguard.functions.rows import ordered_position
 from trialguard.functions.time import hours_between, utc_date, utc_midnight
 from trialguard.operators import cold_chain, dosing
 from trialguard.operators.quantiles import nearest_rank_quantiles
+from trialguard.operators.streaks import longest_runs
 
 
 
@@ -333,44 +333,22 @@ def flag_reliability_by_site(published: DataFrame, window_days: int = 3) -> Data
 def patient_deviation_streaks(gold_dose: DataFrame) -> DataFrame:
     """Longest run of consecutive deviating doses per patient, in schedule order.
 
-    Runs are found with the gaps-and-islands difference of two positions: one in the order
-    (patient, schedule) and one in the order (patient, deviated, schedule). Both are global
-    positions from range-partitioned sorts rather than per-patient windows, so a patient key
-    holding a large share of the doses (a placeholder id, say) is spread over many tasks; the
-    difference is the per-patient one plus a constant per (patient, deviated), which gives
-    the same islands.
+    A patient key that holds a large share of the doses (a placeholder id, say) is spread over
+    many tasks, whose run summaries are combined.
     """
     doses = latest_per_key(gold_dose, "event_id").select(
         normalise_key(F.col("patient_id")).alias("patient_key"),
         "event_id",
         "scheduled_date",
         deviated().alias("dev"),
-    ).where(F.col("patient_key").isNotNull())
-    in_schedule = ordered_position(doses, ["patient_key", "scheduled_date", "event_id"], "_p1")
-    in_flag = ordered_position(in_schedule, ["patient_key", "dev", "scheduled_date", "event_id"], "_p2")
-    islands = in_flag.withColumn("_g", F.col("_p1") - F.col("_p2"))
-    streaks = (
-        islands.where("dev")
-        .groupBy("patient_key", "_g")
-        .agg(F.count(F.lit(1)).alias("len"), F.min(F.struct("scheduled_date", "event_id")).alias("first"))
-    )
-    longest = streaks.groupBy("patient_key").agg(F.max("len").alias("longest_streak"))
-    best = (
-        streaks.join(longest, "patient_key")
-        .where(F.col("len") == F.col("longest_streak"))
-        .groupBy("patient_key", "longest_streak")
-        .agg(F.min("first").alias("first"))
-        .select("patient_key", "longest_streak", F.col("first.scheduled_date").alias("streak_start"))
-    )
-    totals = doses.groupBy("patient_key").agg(
-        F.count(F.lit(1)).alias("doses"), _count(F.col("dev")).alias("deviations")
-    )
-    return totals.join(best, "patient_key", "left").select(
+    )
+    runs = longest_runs(doses, "patient_key", ["scheduled_date", "event_id"], "dev", F.unix_date("scheduled_date"))
+    return runs.select(
         "patient_key",
-        "doses",
-        "deviations",
-        F.coalesce(F.col("longest_streak"), F.lit(0)).cast("int").alias("longest_streak"),
-        "streak_start",
+        F.col("rows").alias("doses"),
+        F.col("trues").alias("deviations"),
+        F.col("longest").cast("int").alias("longest_streak"),
+        F.date_from_unix_date(F.col("longest_at").cast("int")).alias("streak_start"),
     )
 
 

@@ -17,28 +17,26 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialguard.config import APPROVED_CARRIERS, DEPOTS
 from trialguard.functions.draws import normal, uniform, uniform_between, weighted_choice
 from trialguard.functions.rounding import round_half_even
+from trialguard.functions.rows import ordered_position
 from trialguard.functions.time import utc_date, utc_midnight
 
 # Temperature profiles [lo, hi] and their shares of shipments.
 PROFILES = [((2.0, 8.0), 0.6), ((15.0, 25.0), 0.3), ((-25.0, -15.0), 0.1)]
 READING_MINUTES = 45
+LOG_BLOCK = 128
 DEFECT_READING = -999.0
 _MICROS_PER_MINUTE = 60_000_000
 
 
 def numbered(dim: DataFrame, order: list[str]) -> DataFrame:
-    """``dim`` with a dense 0-based ``_idx``.
-
-    The numbering is one ordered window over a dimension table (sites), whose size is a
-    small fraction of the fact tables generated from it.
-    """
-    return dim.withColumn("_idx", (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))
+    """``dim`` with a dense 0-based ``_idx`` in ``order``, which must make its rows unique."""
+    return ordered_position(dim, order, "_idx")
 
 
 def site_dimension(sites: DataFrame) -> DataFrame:
@@ -132,9 +130,10 @@ def temperature_log(
     """A logger series every 45 minutes from ``ship``: a clamped random walk around the
     range midpoint, with one out-of-range span when ``inject``.
 
-    The walk is a fold over the reading indices; the span of 2 to 5 readings (never the
-    last) lies 3-10 C outside the range, its side drawn per reading, and the walk resumes
-    after it from where it stood.
+    The walk is a fold over blocks of readings. Each reading is appended to its block's array
+    only, so the time grows with a log's length, not with its square. The span of 2 to 5
+    readings (never the last) lies 3-10 C outside the range, its side drawn per reading, and
+    the walk resumes after it from where it stood.
     """
     transit = (F.unix_micros(arrival) - F.unix_micros(ship)) / F.lit(float(_MICROS_PER_MINUTE))
     n = F.greatest(F.floor(transit / READING_MINUTES), F.lit(2)).cast("int")
@@ -156,10 +155,16 @@ def temperature_log(
             F.concat(acc["vals"], F.array(value)).alias("vals"),
         )
 
-    init = F.struct(mid.alias("x"), F.array().cast("array<double>").alias("vals"))
-    walk = F.aggregate(F.sequence(F.lit(0), n - 1), init, step)
+    def standing(x: Column) -> Column:
+        return F.struct(x.alias("x"), F.array().cast("array<double>").alias("vals"))
+
+    def block(done: Column, first: Column) -> Column:
+        readings = F.sequence(first, F.least(first + LOG_BLOCK, n) - 1)
+        return F.concat(done, F.array(F.aggregate(readings, standing(F.element_at(done, -1)["x"]), step)))
+
+    blocks = F.aggregate(F.sequence(F.lit(0), n - 1, F.lit(LOG_BLOCK)), F.array(standing(mid)), block)
     return F.transform(
-        walk["vals"],
+        F.flatten(F.transform(blocks, lambda b: b["vals"])),
         lambda v, i: F.struct(
             F.timestamp_micros(
                 F.unix_micros(ship) + i.cast("long") * F.lit(READING_MINUTES * _MICROS_PER_MINUTE)

@@ -30,6 +30,16 @@ def test_extract_round_trip_is_exact(spark):
     assert shipments.exceptAll(typed).count() == 0
 
 
+def test_large_extracts_are_read_in_small_parts(spark):
+    rows = spark.range(0, 5_000, 1, 1).selectExpr("concat('S', id, '\\n\"x\", y') as shipment_id", "array(2.0D, 8.0D) as required_temp_range")
+    path = os.path.join(tempfile.mkdtemp(prefix="extract-"), "out")
+    extracts.write_extract(rows, path)
+    back = extracts.read_extract_text(spark, path, rows.columns)
+    held = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert sum(held) == 5_000 and max(held) <= extracts.ROWS_PER_FILE
+    assert back.select("shipment_id").exceptAll(rows.select("shipment_id")).isEmpty()
+
+
 def _py_instant(text):
     if text is None or text == "":
         return None

@@ -21,6 +21,8 @@ from trialguard.functions.time import iso_utc_text, parse_iso_instant
 from trialguard.schemas import SHIPMENT_FIELDS
 
 LABEL_PREFIX = "_ground_truth_"
+#: Values can hold line breaks, so one task reads a whole file. Files of few rows keep that task small.
+ROWS_PER_FILE = 2_000
 TIME_COLUMNS = ("ship_timestamp", "expected_arrival", "actual_arrival")
 _RAW_LOG = T.ArrayType(
     T.StructType(
@@ -86,10 +88,11 @@ def to_extract_text(shipments: DataFrame) -> DataFrame:
 
 
 def write_extract(shipments: DataFrame, path: str) -> None:
-    """Write a CSV extract with a header and doubled quotes."""
+    """Write a CSV extract with a header and doubled quotes, in files of ROWS_PER_FILE rows at most."""
     (
         to_extract_text(shipments)
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

@@ -40,7 +40,7 @@ def test_the_end_of_very_long_labelled_texts_is_learned(spark):
     assert model.score(rows[1][1]) > 0.7 > 0.3 > model.score(rows[0][1])
 
 
-def test_likelihood_ratio_equals_brute_force(spark, monkeypatch):
+def test_likelihood_ratio_equals_brute_force(spark):
     rows = _documents(40, 2) + [(100, None, 1), (101, "", 0)]
     docs = spark.createDataFrame([(n, t) for n, t, _ in rows], "doc_id long, text string")
     good = spark.createDataFrame([(n, y) for n, _, y in rows], "doc_id long, quality int")
@@ -65,6 +65,5 @@ def test_likelihood_ratio_equals_brute_force(spark, monkeypatch):
         score = sum(plain[bucket[g]] for g in grams[row.doc_id]) / max(len(grams[row.doc_id]), 1)
         assert abs(row.ratio_score - score) < 1e-5
         assert row.kept == (not row.base_failed and row.ratio_score >= quality_rules.LEAST_SCORE)
-    monkeypatch.setattr(quality_rules, "TRUSTED", 5)  # then only five trusted texts count
-    few = log_ratios(docs, good.where("quality = 1")).first().ratios
-    assert few != ratios and len(few) == len(ratios)
+    many = spark.range(60_000).selectExpr("id as doc_id", "concat('word', id) as text")
+    assert log_ratios(many, many).first().ratios == [0.0] * len(ratios)  # all are trusted, and all count

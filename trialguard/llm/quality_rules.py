@@ -7,9 +7,8 @@ distributions. A document's score is the mean logarithm of their ratio over its
 doesn't matter, and it is kept if the score reaches a fixed threshold.
 
 Everything is built-in Spark SQL. Counting combines before the shuffle, and the ratios are one
-array of fixed size, so no step depends on a hot source or key. The trusted side is learned from a
-bounded sample of the trusted ids, which is sent to all tasks, so texts are never shuffled; the corpus
-side counts every document.
+array of fixed size, so no step depends on a hot source or key. Both sides count every document
+they have. Texts meet the trusted ids in one hash join, which neither sorts texts nor sends ids to all tasks.
 
 Null texts count as empty: no words, so the base rules fail. Repeated rows are judged alike. With
 no trusted documents, all scores are 0 and the base rules alone decide.
@@ -26,8 +25,6 @@ SYMBOLS = "#*$%&|<>"
 TOKENS = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
 #: Hash buckets for n-grams; the ratios are an array of this size.
 BUCKETS = 1 << 16
-#: Trusted documents that are counted at most.
-TRUSTED = 50_000
 #: Documents whose mean log-ratio is lower go.
 LEAST_SCORE = -0.1
 
@@ -77,12 +74,9 @@ def with_ngram_buckets(docs: DataFrame, text: Column, name: str) -> DataFrame:
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row with `ratios`: per bucket, log(share in trusted documents / share in all of docs).
-
-    If more than TRUSTED ids are trusted, those with the smallest hashes count.
-    """
-    known = trusted.select(F.col(id_column).alias("_id")).distinct().orderBy(F.xxhash64("_id"), "_id").limit(TRUSTED).withColumn("_trusted", F.lit(1))
-    marked = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text")).join(F.broadcast(known), "_id", "left")
+    """One row with `ratios`: per bucket, log(share in trusted documents / share in all of docs)."""
+    known = trusted.select(F.col(id_column).alias("_id")).distinct().withColumn("_trusted", F.lit(1))
+    marked = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text")).join(known.hint("shuffle_hash"), "_id", "left")
     # the outer form spares the filter on empty lists, for which Spark would list all n-grams twice
     counts = with_ngram_buckets(marked, F.col("_text"), "_buckets").select("_trusted", F.explode_outer("_buckets").alias("bucket"))
     counts = counts.where("bucket is not null").groupBy("bucket").agg(F.count("_trusted").alias("t"), F.count("*").alias("n"))

@@ -2,12 +2,14 @@
 
 import os
 import random
+from functools import lru_cache
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from trialguard.llm.bpe import WordTokenizer, encode_and_decode, token_digests
+from trialguard.llm.memory import kept_between_tasks, released_after
 from trialguard.llm.packing import Capacities, best_fit, pack
 from trialguard.llm.token_counts import count_tokens, safe_parts
 from trialguard.llm.vocabulary import BYTE_VOCABULARY, WORD_VOCABULARY, vocabulary_text
@@ -82,3 +84,10 @@ def test_short_documents_fill_the_gaps_of_long_ones_stored_elsewhere(spark):
     docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 8), "doc_id string, text string")
     capacities = Capacities(tokens=max(r.length for r in pack(docs.where("doc_id = 'long0'"), Capacities(tokens=1 << 16)).collect()) * 3 // 2)
     assert pack(docs, capacities).select("sequence_id").distinct().count() <= 42
+
+
+def test_what_tasks_keep_goes_after_a_task_of_another_kind():
+    cached = kept_between_tasks(lru_cache(1)(lambda name: [name]))
+    first = cached("a")
+    assert list(released_after(iter, keep=cached)([1, 2])) == [1, 2] and cached("a") is first
+    assert list(released_after(iter)([])) == [] and cached("a") is not first

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.normalizers import NFC
 
-from trialguard.llm.memory import released_after
+from trialguard.llm.memory import kept_between_tasks, released_after
 from trialguard.llm.vocabulary import WORD_END, WORD_VOCABULARY, parse, token_bytes, vocabulary_text
 
 #: Pieces of a normalised text, as the vocabulary's file gives them; white space is dropped.
@@ -224,6 +224,7 @@ class WordTokenizer:
         return b"".join(map(self._chunks.__getitem__, chunks))
 
 
+@kept_between_tasks
 @lru_cache(1)
 def _tokenizer(vocabulary: str) -> WordTokenizer:
     return WordTokenizer(vocabulary)
@@ -259,7 +260,7 @@ def encode_and_decode(docs: DataFrame, id_column: str = "doc_id", text_column: s
                     first, ids, decoded, size = n, [], [], 0
         own.forget()
 
-    return rows.mapInArrow(released_after(run), f"`{id_column}` {kind}, ids binary, decoded string")
+    return rows.mapInArrow(released_after(run, keep=_tokenizer), f"`{id_column}` {kind}, ids binary, decoded string")
 
 
 def token_digests(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialguard.llm.bpe import BATCH_BYTES, tokenizer_on_executors
+from trialguard.llm.bpe import BATCH_BYTES, _tokenizer, tokenizer_on_executors
 from trialguard.llm.memory import released_after
 
 #: Tokens that a task holds and packs at a time.
@@ -118,7 +118,7 @@ def pack(docs: DataFrame, capacities: Capacities = Capacities(), end_id: int = 0
             yield from placed(pieces, first, batch.schema.types[0])
         own.forget()
 
-    return rows.mapInArrow(released_after(run), f"`{id_column}` {kind}, piece int, start long, length long, ids binary, sequence_id long, offset long")
+    return rows.mapInArrow(released_after(run, keep=_tokenizer), f"`{id_column}` {kind}, piece int, start long, length long, ids binary, sequence_id long, offset long")
 
 
 def packed_pieces(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:

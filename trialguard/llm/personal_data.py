@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialguard.llm.memory import released_after
 from trialguard.llm.stored import stored, text_key
 
 #: In the order in which spans that start together are listed.
@@ -165,7 +166,7 @@ def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
             around = [instances(t, s) for t, s in zip(texts, spans)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], structs(spans, span), structs(around, instance)], schema.names)
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(released_after(run), schema)
 
 
 def learn(found: DataFrame, least_seeds: int = LEAST_SEEDS, least_confidence: float = LEAST_CONFIDENCE) -> DataFrame:

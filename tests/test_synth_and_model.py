@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from trialguard.operators import risk_model
+from trialguard.plans import evaluation
+from trialguard.plans.warehouse import Warehouse
 from trialguard.synth import generators
-from trialguard.sources import tables
+from trialguard.sources import extracts, tables
 
 
 def test_long_logs_go_on_from_block_to_block(spark):
@@ -118,3 +120,13 @@ def test_breach_model_learns_a_planted_signal(spark):
     train, test = risk_model.holdout(data)
     scored = risk_model.score(risk_model.train(train), test)
     assert risk_model.held_out_auc(scored) > 0.9
+
+
+def test_generated_extracts_are_read_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(extracts, "ROWS_PER_FILE", 20)
+    countries = spark.createDataFrame([("DE",), ("JP",)], "country string")
+    wh = Warehouse.fresh(spark, "small_parts")
+    paths = evaluation.generate_dataset(spark, wh, evaluation.DatasetSize(10, 300, 20), countries)
+    landed = evaluation.ingest_extracts(spark, paths)["shipments"]
+    held = [r["count"] for r in landed.groupBy(F.input_file_name()).count().collect()]
+    assert sum(held) >= 300 and max(held) <= 20

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from trialguard.llm import near_duplicates
 from trialguard.llm.components import connected_components
 from trialguard.llm.near_duplicates import document_groups, keep_one
 from trialguard.llm.repeated_text import repeat_report, without_repeats
@@ -75,6 +76,37 @@ def test_near_duplicates(spark):
     assert [tuple(r) for r in document_groups(docs).orderBy("doc_id").collect()] == groups(texts)
 
 
+def links_under_one_key(spark, texts):
+    """Links between the texts, each a group of its own at first, if all share a key."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").selectExpr("id", "cast(text as binary) letters")
+    classes = near_duplicates._described(docs, 2).selectExpr("id node", "id own", "set").localCheckpoint()
+    near = classes.selectExpr("0L low", "node", "node component")
+    return near_duplicates._links_outside(near, docs, classes, 2, 80)
+
+
+def test_links_of_a_large_group_are_in_proportion_to_its_texts(spark):
+    words = [f"w{i}" for i in range(60)]
+    links = links_under_one_key(spark, [" ".join([*words, f"end{i}"]) for i in range(600)])
+    found = connected_components(links).collect()
+    assert len(found) == 600 and len({r.component for r in found}) == 1
+    assert links.count() < 6 * 600
+
+
+def test_groups_are_joined_whichever_pass_compares_their_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "OUTER_BLOCK", 5)
+    monkeypatch.setattr(near_duplicates, "INNER_BLOCK", 4)
+    monkeypatch.setattr(near_duplicates, "GROWTH", 2)
+    chain = [" ".join(f"w{i}" for i in range(a, a + 40)) for a in [*range(0, 120, 4), *range(125, 190, 3), *range(300, 320, 2), 400]]
+    found = {r.node: r.component for r in connected_components(links_under_one_key(spark, chain)).collect()}
+    sides = defaultdict(set)
+    for n, (_, _, group, _) in enumerate(groups(chain)):
+        sides[group].add(n)
+    ours = defaultdict(set)
+    for n in range(len(chain)):
+        ours[found.get(n, n)].add(n)
+    assert sorted(map(sorted, ours.values())) == sorted(map(sorted, sides.values())) and len(sides) == 4
+
+
 def test_one_row_stays_of_repeated_rows(spark):
     rows = [(5, "a b c d e f g", 1), (5, "a b c d e f g", 1), (None, "a b c d e f g", 2), (7, None, 3), (8, "other words stand here all alone", 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n int")

@@ -5,9 +5,10 @@
    found by equality alone.
 2. Among the classes that share a key, each is compared with the first one, its most frequent such
    partner. Large groups of near copies mostly come together here, with one link for each member.
-3. Where a key still holds classes of several groups, those outside its first group are compared
-   with all of its classes, in blocks of bounded size. So no link between groups is lost, while
-   pairs are never listed: only links return, one for a class, a group and a block.
+3. Where a key still holds classes of several groups, those outside its main group are compared
+   with all of its classes, in blocks of bounded size and in passes. Groups are joined after each
+   pass. So no link between groups is lost, while pairs are never listed: only links that join two
+   groups return.
 
 Every link is confirmed on the full sets, and groups are the connected components of the links.
 
@@ -22,7 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialguard.llm.components import connected_components
@@ -38,6 +39,8 @@ DIFFERENT_BITS = 18
 BROADCAST_ROWS = 500_000
 #: Classes in the blocks that are compared with each other, about.
 OUTER_BLOCK, INNER_BLOCK = 32, 128
+#: How many times as many blocks have been compared after each pass.
+GROWTH = 8
 
 
 def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
@@ -104,8 +107,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int,
 
 
 def _compare(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def links(outer: list[dict], inner: list[dict]) -> Iterator[tuple[int, int]]:
-        """For each outer class one link at most to each group of the inner ones."""
+    def alike(outer: list[dict], inner: list[dict]) -> np.ndarray:
+        """Whether each outer class and each inner one are alike."""
         sets = [[np.frombuffer(c["shingles"], "<u8") for c in side] for side in (outer, inner)]
         known = np.unique(np.concatenate(sets[0]))
         tables = []
@@ -117,41 +120,81 @@ def _compare(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
             tables.append(table)
         common = tables[0] @ tables[1].T
         sizes = [np.array([len(s) for s in side]) for side in sets]
-        for row, others in enumerate(100 * common >= percent * (sizes[0][:, None] + sizes[1] - common)):
-            groups = {inner[n]["component"]: inner[n]["node"] for n in np.flatnonzero(others)}
-            groups.pop(outer[row]["component"], None)
-            yield from ((outer[row]["node"], node) for node in groups.values())
+        return 100 * common >= percent * (sizes[0][:, None] + sizes[1] - common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        joined = {}  # groups that this task has linked, each with another one of its component
+
+        def top(group: int) -> int:
+            while (above := joined.get(group, group)) != group:
+                joined[group] = joined.get(above, above)
+                group = above
+            return group
+
         for batch in batches:
             for outer, inner in zip(*batch.columns):
-                found = list(links(outer.as_py(), inner.as_py()))
+                outer, inner, found = outer.as_py(), inner.as_py(), []
+                for x, y in zip(*np.nonzero(alike(outer, inner))):
+                    a, b = top(outer[x]["component"]), top(inner[y]["component"])
+                    if a != b:
+                        joined[a] = b
+                        found.append((a, b))
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
 
     return run
 
 
+def _with_main(near: DataFrame, settled: Column) -> DataFrame:
+    """near, with whether a class is `inside` the main group of its keys, and how many are `outside`.
+
+    The main group is the one with classes that were inside before, else the largest. Where it isn't
+    settled yet, all classes are outside.
+    """
+    groups = near.groupBy("low", "component").agg(F.count_if("inside").alias("before"), F.count("*").alias("n"))
+    groups = groups.groupBy("low").agg(F.max(F.struct("before", "n", "component")).alias("main"), F.sum("n").alias("all"))
+    inside = settled & (F.col("component") == F.col("main.component"))
+    outside = F.col("all") - F.when(settled, F.col("main.n")).otherwise(0)
+    return near.join(groups, "low").select("low", "node", "component", "parts", inside.alias("inside"), outside.alias("outside"))
+
+
 def _links_outside(near: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between groups that share keys.
 
-    near has (low, node, component): the classes of all keys whose first group is `low`. Those of
-    other groups are compared with all of them, block by block. Only links return, and of the links
-    of one class to one group one from each block, which is enough to join them.
+    near has (low, node, component): the classes of all keys whose first group is `low`. They are
+    dealt into parts at random. All are compared with the first part, which joins most groups that
+    belong together. Those still outside the main group are then compared with the other parts, in
+    passes over ever more of them. Groups are joined after each pass, and only links between groups
+    return. So the fewer groups are left the more pairs a pass has, and links stay in proportion to
+    the classes.
     """
     wanted = stored(near.select("node").distinct().join(classes.select("node", "own", "set"), "node"), "mixed-classes")
     sets = stored(_full_sets(docs, wanted, size), "mixed-sets")
-    counts = near.groupBy("low").agg(F.count_if(F.col("component") != F.col("low")).alias("outside"), F.count("*").alias("all"))
-    rows = near.join(counts, "low").join(sets, "node")
-
-    def blocks(rows: DataFrame, count: str, block: int, name: str) -> DataFrame:
-        part = F.pmod(F.xxhash64("node"), F.expr(f"{count} div {block} + 1"))
-        return rows.groupBy("low", part.alias(f"{name}_part")).agg(F.collect_list(F.struct("node", "component", "shingles")).alias(name), F.first("all").alias(f"{name}_all"))
-
-    outer = blocks(rows.where("component <> low"), "outside", OUTER_BLOCK, "outer")
-    outer = outer.select("low", "outer", F.explode(F.expr(f"sequence(0L, outer_all div {INNER_BLOCK})")).alias("inner_part"))
-    work = outer.join(blocks(rows, "all", INNER_BLOCK, "inner"), ["low", "inner_part"]).select("outer", "inner")
-    return stored(work.repartition(F.xxhash64("outer.node", "inner.node")).mapInArrow(_compare(percent), "a long, b long"), "links-outside")
+    parts = near.groupBy("low").agg(F.expr(f"count(*) div {INNER_BLOCK} + 1").alias("parts"))
+    near = stored(_with_main(near.join(parts, "low").withColumn("inside", F.lit(False)), F.col("parts") == 1), "groups-to-join")
+
+    def blocks(rows: DataFrame, part: str, name: str) -> DataFrame:
+        rows = rows.withColumn(f"{name}_part", F.expr(part)).join(sets, "node")
+        return rows.groupBy("low", "parts", f"{name}_part").agg(F.collect_list(F.struct("node", "component", "shingles")).alias(name))
+
+    found, start, end = None, 0, 1
+    while True:
+        outer = blocks(near.where("not inside"), f"pmod(xxhash64(node, 1), outside div {OUTER_BLOCK} + 1)", "outer")
+        outer = outer.select("low", "outer", F.explode(F.expr(f"sequence({start}L, least({end}L, parts) - 1)")).alias("inner_part"))
+        inner = blocks(near.where(f"pmod(xxhash64(node), parts) >= {start} and pmod(xxhash64(node), parts) < {end}"), "pmod(xxhash64(node), parts)", "inner")
+        work = outer.join(inner, ["low", "inner_part"]).select("outer", "inner")
+        links = stored(work.repartition(F.xxhash64("outer.node", "inner.node")).mapInArrow(_compare(percent), "a long, b long"), "links-outside")
+        found = links if found is None else found.unionByName(links)
+
+        near = near.where(f"parts > {end}")
+        if near.isEmpty():
+            return found
+        joined = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("to"))
+        near = near.join(joined, "component", "left").withColumn("component", F.coalesce("to", "component"))
+        near = stored(_with_main(near, F.lit(True)).where("outside > 0"), "groups-to-join")
+        if near.isEmpty():
+            return found
+        start, end = end, GROWTH * end
 
 
 def _possible(percent: int) -> str:
